@@ -67,8 +67,13 @@ class TableStore:
         self.root = (root or work_root(spark)).rstrip("/") + "/tables"
         self._memo: dict[str, DataFrame] = {}
 
-    def materialise(self, name: str, key, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return the stored table for ``(name, key)``, building it if needed."""
+    def materialise(self, name: str, key, build: Callable[[], DataFrame],
+                    partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Return the stored table for ``(name, key)``, building it if needed.
+
+        ``partition_by`` lays the table out in one folder per value, so readers
+        filtering on those columns only list and scan the matching folders.
+        """
         path = f"{self.root}/{name}-{digest([CODE_VERSION, key])}"
         with _LOCK:
             if path in self._memo:
@@ -80,7 +85,10 @@ class TableStore:
             if path_exists(self.spark, path):
                 # an earlier attempt stopped half-way: write beside it
                 target = f"{path}-{uuid.uuid4().hex[:8]}"
-            build().write.mode("errorifexists").parquet(target)
+            writer = build().write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
             df = self.spark.read.parquet(target)
         with _LOCK:
             self._memo[path] = df
