@@ -21,7 +21,7 @@ from ..operators.profiling import user_profile as _user_profile
 from . import reference_sql as R
 from .context import TABLE_COLUMNS, pipeline_for
 from .explore import _histogram_sql, ratings_per_year
-from .prepare import ingest_rating_lines
+from .prepare import INGEST_RATING_LINES_SQL, ingest_rating_lines
 
 EXTREME_K = 10
 RECOMMEND_K = 10
@@ -419,3 +419,14 @@ SELECT m.userId, count(*) AS n, avg(rating) AS mean_rating, min("timestamp") AS
        max("timestamp") AS last_ts, count(*) FILTER (WHERE rating >= 4) AS n_movies_liked,
        any_value(bu.b_u) AS b_u
 FROM main m LEFT JOIN fin_bu bu USING (userId) GROUP BY m.userId"""
+
+SCORE_RATING_LINES_SQL = _FINAL + ",\nparsed_batch AS (" + INGEST_RATING_LINES_SQL + ")," + \
+    R.clean_ratings_cte("parsed_batch", "batch") + """
+SELECT b.userId, b.movieId, b.rating,
+       m.mu + bi.b_i + bu.b_u + bg.b_g + yr.b_y AS pred
+FROM batch b CROSS JOIN fin_mu m
+LEFT JOIN clean_movies c ON c.movieId = b.movieId
+LEFT JOIN fin_bi bi ON bi.movieId = b.movieId
+LEFT JOIN fin_bu bu ON bu.userId = b.userId
+LEFT JOIN fin_bg bg ON bg.genres IS NOT DISTINCT FROM c.genres
+LEFT JOIN fin_by yr ON yr.year_released IS NOT DISTINCT FROM c.year_released"""

@@ -6,24 +6,32 @@ run them and compare results with the Spark jobs.  Each job's own reference
 query lives beside the job and starts with ``WITH`` plus the CTEs below.
 """
 
-# Valid ratings reduced to the latest per (userId, movieId), larger rating on ties.
-CLEAN_RATINGS_CTE = """
-clean_ratings AS (
+def clean_ratings_cte(source: str = "ratings", name: str = "clean_ratings") -> str:
+    """Valid ratings reduced to the latest per (userId, movieId), larger rating on ties."""
+    return f"""
+{name} AS (
   SELECT userId, movieId, rating, "timestamp" FROM (
     SELECT *, row_number() OVER (PARTITION BY userId, movieId
                                  ORDER BY "timestamp" DESC, rating DESC) AS rn
-    FROM ratings
+    FROM {source}
     WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
       AND "timestamp" IS NOT NULL)
   WHERE rn = 1)"""
 
-# One catalogue row per movie: smallest raw title, then genres (NULL last);
-# title split at the last parenthesised group.
-CLEAN_MOVIES_CTE = r"""
+
+CLEAN_RATINGS_CTE = clean_ratings_cte()
+
+def clean_movies_cte(source: str = "movies") -> str:
+    """One catalogue row per movie: smallest raw title, then genres (NULL last);
+    title split at the last parenthesised group."""
+    return CLEAN_MOVIES_TEMPLATE.replace("{source}", source)
+
+
+CLEAN_MOVIES_TEMPLATE = r"""
 picked_movies AS (
   SELECT movieId, title AS raw_title, genres FROM (
     SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY title, genres NULLS LAST) AS rn
-    FROM movies)
+    FROM {source})
   WHERE rn = 1),
 clean_movies AS (
   SELECT movieId, raw_title,
@@ -35,6 +43,8 @@ clean_movies AS (
          END AS year_released
   FROM picked_movies)"""
 
+CLEAN_MOVIES_CTE = clean_movies_cte()
+
 RATING_TABLE_CTE = """
 rating_table AS (
   SELECT r.userId, r.movieId, r.rating, r."timestamp", m.title, m.genres, m.year_released

@@ -17,15 +17,26 @@ import hashlib
 import json
 import threading
 import uuid
+from pathlib import Path
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import work_root
 
-# Bump when the logic of a materialised table changes, so old folders are
-# ignored instead of reused.
-CODE_VERSION = "1"
+
+
+def _source_digest() -> str:
+    """Digest of the package's source: any code change gives new table folders."""
+    root = Path(__file__).resolve().parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+CODE_VERSION = _source_digest()
 
 _LOCK = threading.Lock()
 
