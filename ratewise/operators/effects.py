@@ -169,31 +169,40 @@ def rmse_by_penalty(model: EffectModel, test: DataFrame, label: str = "rating",
                     n_factors: Sequence[int] | None = None) -> DataFrame:
     """Test RMSE for every (number of factors, penalty): one pass over ``test``.
 
-    A prediction is NULL when any of its keys has no effect, and then the RMSE
-    of that number of factors is NULL for every penalty.
+    Each scored row is expanded once per number of factors and grouped by it,
+    so the aggregate holds one sum per penalty (not one per factor count and
+    penalty), which keeps it small enough for generated code.  A prediction is
+    NULL when any of its keys has no effect, and then the RMSE of that number
+    of factors is NULL for every penalty.
     """
     counts = list(n_factors or range(1, len(model.factors) + 1))
     top = max(counts)
-    keys = list({k for _, k in model.factors[:top]})
+    keys = list(dict.fromkeys(k for _, k in model.factors[:top]))
+    names = [n for n, _ in model.factors[:top]]
     scored = model.attach(test.select(label, *keys), top)
+    f = F.col("n_factors")
+    expanded = scored.select(label, *[F.col(f"b_{n}") for n in names],
+                             F.explode(F.array(*[F.lit(c) for c in counts])).alias("n_factors"))
+
+    def pred(k: int) -> Column:
+        expr = F.lit(model.mu) + _b(names[0], k)
+        for j, n in enumerate(names[1:], start=2):
+            expr = expr + F.when(f >= j, _b(n, k)).otherwise(F.lit(0.0))
+        return expr
+
     y = F.col(label)
-    aggs = [F.count("*").alias("rows")]
-    for f in counts:
-        # a prediction is missing as soon as one of its effects is missing
-        aggs.append(F.count_if(model.prediction(f, 0).isNull()).alias(f"null_{f}"))
-        for k in range(len(model.lambdas)):
-            err = y - model.prediction(f, k)
-            aggs.append(F.sum(err * err).alias(f"se_{f}_{k}"))
-    totals = scored.agg(*aggs)
-    rows = []
-    for f in counts:
-        for k, lam in enumerate(model.lambdas):
-            rmse = F.when((F.col(f"null_{f}") == 0) & (F.col("rows") > 0),
-                          F.sqrt(F.col(f"se_{f}_{k}") / F.col("rows")))
-            rows.append(F.struct(F.lit(f).cast("int").alias("n_factors"),
-                                 F.lit(lam).cast("double").alias("lambda"),
-                                 rmse.cast("double").alias("rmse")))
-    return totals.select(F.inline(F.array(*rows)))
+    aggs = [F.count("*").alias("rows"), F.count_if(pred(0).isNull()).alias("nulls")]
+    for k in range(len(model.lambdas)):
+        err = y - pred(k)
+        aggs.append(F.sum(err * err).alias(f"se_{k}"))
+    totals = expanded.groupBy("n_factors").agg(*aggs)
+    per_lambda = F.array(*[F.struct(F.lit(lam).cast("double").alias("lambda"),
+                                    F.col(f"se_{k}").alias("se"))
+                           for k, lam in enumerate(model.lambdas)])
+    return totals.select("n_factors", "rows", "nulls", F.inline(per_lambda)).select(
+        F.col("n_factors").cast("int"), "lambda",
+        F.when((F.col("nulls") == 0) & (F.col("rows") > 0),
+               F.sqrt(F.col("se") / F.col("rows"))).cast("double").alias("rmse"))
 
 
 def rmse_expr(label: str = "rating", pred: str = "pred") -> Column:

@@ -41,7 +41,8 @@ _PIPELINES: dict[tuple, "RatingPipeline"] = {}
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> "RatingPipeline":
     """One pipeline object per session and data folder (stages are shared)."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"),
+           spark.conf.get("ratewise.store.root", None))
     with _LOCK:
         p = _PIPELINES.get(key)
         if p is None:

@@ -75,7 +75,10 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or work_root(spark)).rstrip("/") + "/tables"
+        # ``ratewise.store.root`` may name a sub-folder of the shared work root
+        # (e.g. one per experiment); tables are only reused within one root.
+        root = root or spark.conf.get("ratewise.store.root", None) or work_root(spark)
+        self.root = root.rstrip("/") + "/tables"
         self._memo: dict[str, DataFrame] = {}
 
     def materialise(self, name: str, key, build: Callable[[], DataFrame],
