@@ -26,13 +26,19 @@ def _bucket(x: Column, lo: float, width: float) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(BUCKETS - 1)).cast("long")
 
 
-def order_statistics(values: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
-    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``."""
+def order_statistics(values: DataFrame, column: str, ranks) -> tuple[dict[int, float], int]:
+    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
+
+    ``ranks`` is a list, or a function of the value count returning one (the
+    count comes from the first pass, so no separate counting job is needed).
+    Returns the values by rank and the count.
+    """
     x = F.col(column)
     base = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan(F.col("x").cast("double")))
     # each window: (condition selecting its values, {rank within window: original rank})
-    pending: list[tuple[Column, dict[int, int]]] = [(F.lit(True), {r: r for r in sorted(set(ranks))})]
+    pending: list[tuple[Column, dict[int, int]]] = [(F.lit(True), {})]
     found: dict[int, float] = {}
+    total = 0
     level = 0
     while pending:
         wid = F.lit(None).cast("int")
@@ -42,6 +48,12 @@ def order_statistics(values: DataFrame, column: str, ranks: list[int]) -> dict[i
         stats = {r["w"]: r for r in tagged.groupBy("w").agg(
             F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
             F.approx_count_distinct("x").alias("nd")).collect()}
+        if level == 0:
+            total = stats[0]["n"] if 0 in stats else 0
+            wanted = ranks(total) if callable(ranks) else ranks
+            pending = [(F.lit(True), {r: r for r in sorted(set(wanted)) if 1 <= r <= total})]
+            if not pending[0][1]:
+                return found, total
         exact_ids, split_ids = [], []
         for i in range(len(pending)):
             s = stats.get(i)
@@ -98,7 +110,7 @@ def order_statistics(values: DataFrame, column: str, ranks: list[int]) -> dict[i
                     next_pending.append((cond, sub))
         pending = next_pending
         level += 1
-    return found
+    return found, total
 
 
 def type7_positions(n: int, fractions: list[float]) -> dict[float, tuple[int, float]]:
@@ -117,19 +129,19 @@ def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> d
     On 1, 2, 3, 10 the quartiles are 1.75, 2.5 and 4.75.  Returns NULL (None)
     for every fraction when the column has no non-NULL value.
     """
-    x = F.col(column)
-    n = values.where(x.isNotNull() & ~F.isnan(x.cast("double"))).count()
+    def ranks(n: int) -> list[int]:
+        out = set()
+        for j, g in type7_positions(n, fractions).values():
+            out.add(j)
+            if g > 0 and j + 1 <= n:
+                out.add(j + 1)
+        return sorted(out)
+
+    stats, n = order_statistics(values, column, ranks)
     if n == 0:
         return {f: None for f in fractions}
-    pos = type7_positions(n, fractions)
-    ranks = set()
-    for j, g in pos.values():
-        ranks.add(j)
-        if g > 0 and j + 1 <= n:
-            ranks.add(j + 1)
-    stats = order_statistics(values, column, sorted(ranks))
     out = {}
-    for f, (j, g) in pos.items():
+    for f, (j, g) in type7_positions(n, fractions).items():
         lo = float(stats[j])
         if g > 0 and j + 1 <= n:
             hi = float(stats[j + 1])

@@ -62,12 +62,30 @@ def _b(name: str, k: int) -> Column:
 
 @dataclass
 class EffectModel:
-    """Fitted effects: ``mu`` and one table per factor with columns key, n, b."""
+    """Fitted effects: ``mu`` and one table per factor with columns key, n, b.
+
+    Factors in ``sum_form`` also store ``s``, the residual sum, which is the
+    same for every penalty; their effect at penalty l is s / (n + l).  Joins
+    then carry two numbers per row instead of one value per penalty.
+    """
     mu: float
     lambdas: list[float]
     factors: list[tuple[str, str]]
     tables: dict[str, DataFrame] = field(default_factory=dict)
     n_rows: int = 0
+    sum_form: set = field(default_factory=set)
+
+    def b(self, name: str, k: int) -> Column:
+        """The effect of factor ``name`` at penalty index k, on a row from ``attach``."""
+        if name in self.sum_form:
+            return F.col(f"s_{name}") / (F.col(f"n_{name}") + F.lit(self.lambdas[k]))
+        return _b(name, k)
+
+    def attached_columns(self, n_factors: int | None = None) -> list[str]:
+        cols = []
+        for name, _ in self.factors[: n_factors or len(self.factors)]:
+            cols += [f"n_{name}", f"s_{name}"] if name in self.sum_form else [f"b_{name}"]
+        return cols
 
     def effect(self, name: str, k: int = 0) -> DataFrame:
         """(key, n, b) for one factor at penalty index k."""
@@ -75,17 +93,21 @@ class EffectModel:
         return self.tables[name].select(key, "n", F.col("b")[k].alias("b"))
 
     def attach(self, df: DataFrame, n_factors: int | None = None) -> DataFrame:
-        """Left-join each factor's ``b`` array onto ``df`` as ``b_<name>``."""
+        """Left-join each factor's effects onto ``df`` (see ``attached_columns``)."""
         out = df
         for name, key in self.factors[: n_factors or len(self.factors)]:
-            table = self.tables[name].select(F.col(key).alias("_k"), F.col("b").alias(f"b_{name}"))
+            if name in self.sum_form:
+                value = [F.col("n").alias(f"n_{name}"), F.col("s").alias(f"s_{name}")]
+            else:
+                value = [F.col("b").alias(f"b_{name}")]
+            table = self.tables[name].select(F.col(key).alias("_k"), *value)
             out = out.join(table, out[key].eqNullSafe(table["_k"]), "left").drop("_k")
         return out
 
     def prediction(self, n_factors: int, k: int) -> Column:
         expr = F.lit(self.mu)
         for name, _ in self.factors[:n_factors]:
-            expr = expr + _b(name, k)
+            expr = expr + self.b(name, k)
         return expr
 
     def transform(self, df: DataFrame, n_factors: int | None = None, k: int = 0,
@@ -93,8 +115,7 @@ class EffectModel:
         """``df`` plus the prediction at penalty index ``k`` (NULL for unseen keys)."""
         f = n_factors or len(self.factors)
         scored = self.attach(df, f)
-        return scored.withColumn(output, self.prediction(f, k)) \
-                     .drop(*[f"b_{name}" for name, _ in self.factors[:f]])
+        return scored.withColumn(output, self.prediction(f, k)).drop(*self.attached_columns(f))
 
 
 def _array_of(cols: Sequence[Column]) -> Column:
@@ -125,12 +146,14 @@ def fit_effects(train: DataFrame, lambdas: Sequence[float], factors=DEFAULT_FACT
     for name, key in row_factors:
         joined = model.attach(train.select(label, key, *[k for _, k in fitted]), len(fitted)) \
             if fitted else train.select(label, key)
-        resid = [y - F.lit(mu) - sum((_b(n, k) for n, _ in fitted), F.lit(0.0)) for k in range(L)]
+        resid = [y - F.lit(mu) - sum((model.b(n, k) for n, _ in fitted), F.lit(0.0))
+                 for k in range(L)]
         if not fitted:
             # residual is the same for every penalty: one sum suffices
             agg = joined.groupBy(key).agg(F.count("*").alias("n"), F.sum(resid[0]).alias("s"))
-            table = agg.select(key, "n", _array_of(
+            table = agg.select(key, "n", "s", _array_of(
                 [F.col("s") / (F.col("n") + F.lit(lam)) for lam in lambdas]).alias("b"))
+            model.sum_form.add(name)
         else:
             agg = joined.groupBy(key).agg(F.count("*").alias("n"),
                                           *[F.sum(r).alias(f"s{k}") for k, r in enumerate(resid)])
@@ -143,7 +166,8 @@ def fit_effects(train: DataFrame, lambdas: Sequence[float], factors=DEFAULT_FACT
     if cell_factors:
         cell_keys = [k for _, k in cell_factors]
         joined = model.attach(train.select(label, *cell_keys, *[k for _, k in fitted]), len(fitted))
-        resid = [y - F.lit(mu) - sum((_b(n, k) for n, _ in fitted), F.lit(0.0)) for k in range(L)]
+        resid = [y - F.lit(mu) - sum((model.b(n, k) for n, _ in fitted), F.lit(0.0))
+                 for k in range(L)]
         cells = joined.groupBy(*cell_keys).agg(
             F.count("*").alias("n"), _array_of([F.sum(r) for r in resid]).alias("s"))
         cells = persist("effect_cells", cells)
@@ -181,13 +205,13 @@ def rmse_by_penalty(model: EffectModel, test: DataFrame, label: str = "rating",
     names = [n for n, _ in model.factors[:top]]
     scored = model.attach(test.select(label, *keys), top)
     f = F.col("n_factors")
-    expanded = scored.select(label, *[F.col(f"b_{n}") for n in names],
+    expanded = scored.select(label, *model.attached_columns(top),
                              F.explode(F.array(*[F.lit(c) for c in counts])).alias("n_factors"))
 
     def pred(k: int) -> Column:
-        expr = F.lit(model.mu) + _b(names[0], k)
+        expr = F.lit(model.mu) + model.b(names[0], k)
         for j, n in enumerate(names[1:], start=2):
-            expr = expr + F.when(f >= j, _b(n, k)).otherwise(F.lit(0.0))
+            expr = expr + F.when(f >= j, model.b(n, k)).otherwise(F.lit(0.0))
         return expr
 
     y = F.col(label)

@@ -5,9 +5,10 @@ MD5 digest of ``seed:userId:movieId`` and the first ``ceil(n * p)`` are drawn.
 Ordering a whole stratum in one window would put a quarter of the data into one
 task, so instead the digest cutoff of each stratum is located by histogram
 refinement on digest prefixes: one aggregate counts rows per (stratum, 4 hex
-digits), which is at most 4 x 65536 small rows, the bucket holding the cutoff is
-refined with the next digits until only a handful of rows remain, and those are
-fetched and sorted.  Labelling is then a map-only comparison against literal
+digits), at most 4 x 65536 small rows, whose running sums (a window over that
+small table) pick the bucket holding the cutoff; only one row per stratum
+reaches the driver.  A large bucket is refined with the next digits until only
+a handful of rows remain, and those are fetched and sorted.  Labelling is then a map-only comparison against literal
 cutoffs, independent of partitioning and row order.
 """
 
@@ -15,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import ceil_times_int, draw_digest
+from ..functions.columns import ceil_times, draw_digest
 from ..functions.quantiles import exact_quantiles
 
 PREFIX_CHARS = 4
@@ -49,58 +50,64 @@ def quartile_strata(df: DataFrame, label: str = "rating") -> Strata:
 def rating_strata(df: DataFrame, label: str = "rating", p=0.1) -> DataFrame:
     """One row per non-empty stratum: bounds, size and draw size ceil(n * p)."""
     strata = quartile_strata(df, label)
-    from ..functions.columns import ceil_times
     return (df.where(F.col(label).isNotNull())
             .groupBy(strata.stratum(F.col(label)).alias("stratum"))
             .agg(F.min(label).alias("lo"), F.max(label).alias("hi"), F.count("*").alias("n"))
             .withColumn("n_drawn", ceil_times(F.col("n"), p)))
 
 
-def _digest_cutoffs(keyed: DataFrame, want: dict[int, int]) -> dict[int, str | None]:
-    """Digest of the ``want[s]``-th smallest row of each stratum ``s``.
+def _boundaries(hist: DataFrame, want: Column) -> list:
+    """Per stratum, the bucket holding the ``want``-th row and the rank inside it.
+
+    ``hist`` has (stratum, prefix, count); the running count per stratum is a
+    window over this small table, so only one row per stratum is collected.
+    """
+    running = Window.partitionBy("stratum").orderBy("prefix") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = (hist.withColumn("total", F.sum("count").over(Window.partitionBy("stratum")))
+         .withColumn("want", want)
+         .withColumn("cum", F.sum("count").over(running)))
+    before = F.col("cum") - F.col("count")
+    return (h.where((before < F.col("want")) & (F.col("want") <= F.col("cum")))
+            .select("stratum", "prefix", "count", (F.col("want") - before).alias("rank"))
+            .collect())
+
+
+def _digest_cutoffs(keyed: DataFrame, p) -> dict[int, str]:
+    """Digest of the ceil(n*p)-th smallest row of each stratum (n = stratum size).
 
     ``keyed`` has columns ``stratum`` and ``digest`` (32 hex characters).
+    Strata that draw nothing are absent from the result.
     """
-    cutoffs: dict[int, str | None] = {s: None for s, k in want.items() if k <= 0}
-    # pending: stratum -> (known prefix, rank within rows having that prefix)
-    pending = {s: ("", k) for s, k in want.items() if k > 0}
+    width = PREFIX_CHARS
+    hist = keyed.groupBy("stratum", F.substring("digest", 1, width).alias("prefix")).count()
+    pending = {r["stratum"]: (r["prefix"], r["rank"], r["count"])
+               for r in _boundaries(hist, ceil_times(F.col("total"), p))}
+    cutoffs: dict[int, str] = {}
     while pending:
-        width = len(next(iter(pending.values()))[0]) + PREFIX_CHARS
-        cond = F.lit(False)
-        for s, (prefix, _) in pending.items():
-            cond = cond | ((F.col("stratum") == s) & F.col("digest").startswith(prefix))
-        hist = (keyed.where(cond)
-                .groupBy("stratum", F.substring("digest", 1, width).alias("prefix"))
-                .count().collect())
-        buckets: dict[int, list] = {}
-        for r in hist:
-            buckets.setdefault(r["stratum"], []).append((r["prefix"], r["count"]))
-        fetch: dict[int, tuple[str, int]] = {}
-        nxt: dict[int, tuple[str, int]] = {}
-        for s, (_, rank) in pending.items():
-            cum = 0
-            for prefix, c in sorted(buckets.get(s, [])):
-                if rank <= cum + c:
-                    target = (prefix, rank - cum)
-                    if c <= FETCH_LIMIT or width >= 32:
-                        fetch[s] = target
-                    else:
-                        nxt[s] = target
-                    break
-                cum += c
-            else:  # fewer rows than wanted: everything is drawn
-                cutoffs[s] = "g"  # sorts after every hex digest
+        fetch = {s: v for s, v in pending.items() if v[2] <= FETCH_LIMIT or len(v[0]) >= 32}
+        refine = {s: v for s, v in pending.items() if s not in fetch}
         if fetch:
             cond = F.lit(False)
-            for s, (prefix, _) in fetch.items():
+            for s, (prefix, _, _) in fetch.items():
                 cond = cond | ((F.col("stratum") == s) & F.col("digest").startswith(prefix))
-            rows = keyed.where(cond).select("stratum", "digest").collect()
             by_stratum: dict[int, list] = {}
-            for r in rows:
+            for r in keyed.where(cond).select("stratum", "digest").collect():  # small buckets
                 by_stratum.setdefault(r["stratum"], []).append(r["digest"])
-            for s, (_, rank) in fetch.items():
+            for s, (_, rank, _) in fetch.items():
                 cutoffs[s] = sorted(by_stratum[s])[rank - 1]
-        pending = nxt
+        pending = {}
+        if refine:
+            width += PREFIX_CHARS
+            cond = F.lit(False)
+            want = F.lit(None).cast("long")
+            for s, (prefix, rank, _) in refine.items():
+                cond = cond | ((F.col("stratum") == s) & F.col("digest").startswith(prefix))
+                want = F.when(F.col("stratum") == s, F.lit(rank)).otherwise(want)
+            hist = (keyed.where(cond)
+                    .groupBy("stratum", F.substring("digest", 1, width).alias("prefix")).count())
+            pending = {r["stratum"]: (r["prefix"], r["rank"], r["count"])
+                       for r in _boundaries(hist, want)}
     return cutoffs
 
 
@@ -110,13 +117,10 @@ def stratified_draw(df: DataFrame, seed: int, p, label: str = "rating",
     strata = strata or quartile_strata(df, label)
     keyed = df.withColumn("stratum", strata.stratum(F.col(label))) \
               .withColumn("digest", draw_digest(seed, *keys))
-    sizes = {r["stratum"]: r["count"] for r in keyed.groupBy("stratum").count().collect()}
-    want = {s: ceil_times_int(n, p) for s, n in sizes.items()}
-    cutoffs = _digest_cutoffs(keyed.select("stratum", "digest"), want)
+    cutoffs = _digest_cutoffs(keyed.select("stratum", "digest"), p)
     cutoff = F.lit(None).cast("string")
     for s, c in cutoffs.items():
-        if c is not None:
-            cutoff = F.when(F.col("stratum") == s, F.lit(c)).otherwise(cutoff)
+        cutoff = F.when(F.col("stratum") == s, F.lit(c)).otherwise(cutoff)
     drawn = F.coalesce(F.col("digest") <= cutoff, F.lit(False))
     return keyed.withColumn("drawn", drawn).drop("digest")
 
@@ -163,6 +167,5 @@ def sample_keys(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """
     keys = df.select(key).distinct().withColumn("_d", draw_digest(seed, key))
     picked = keys.orderBy("_d", key).limit(k)
-    from pyspark.sql import Window
     return picked.select(
         F.row_number().over(Window.orderBy("_d", key)).cast("int").alias("pos"), key)

@@ -200,7 +200,7 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     model = p.sweep_model
     lam = p.best_lambdas[2][0]
     k = model.lambdas.index(lam)
-    resid = F.col("rating") - F.lit(model.mu) - (F.lit(0.0) + F.col("b_movie")[k] + F.col("b_user")[k])
+    resid = F.col("rating") - F.lit(model.mu) - (F.lit(0.0) + model.b("movie", k) + model.b("user", k))
     per_combo = (model.attach(p.train().select("rating", "movieId", "userId", "genres"), 2)
                  .groupBy("genres").agg(F.count("*").alias("n"), F.sum(resid).alias("s")))
     singles = per_combo.select(
