@@ -26,55 +26,45 @@ def _bucket(x: Column, lo: float, width: float) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(BUCKETS - 1)).cast("long")
 
 
-def order_statistics(values: DataFrame, column: str, ranks) -> tuple[dict[int, float], int]:
-    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
+def _refine(base: DataFrame, pending: list, stats: dict | None = None) -> dict[tuple, float]:
+    """Resolve windows of values to exact order statistics.
 
-    ``ranks`` is a list, or a function of the value count returning one (the
-    count comes from the first pass, so no separate counting job is needed).
-    Returns the values by rank and the count.
+    ``base`` has a double column ``x``; each pending window is (condition,
+    {rank within the window: result key}).  Every level costs one job for
+    per-window statistics (skipped when ``stats`` is given) and one for either
+    exact value counts (few distinct values) or bucket counts (refinement).
     """
-    x = F.col(column)
-    base = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan(F.col("x").cast("double")))
-    # each window: (condition selecting its values, {rank within window: original rank})
-    pending: list[tuple[Column, dict[int, int]]] = [(F.lit(True), {})]
-    found: dict[int, float] = {}
-    total = 0
+    found: dict = {}
     level = 0
     while pending:
         wid = F.lit(None).cast("int")
         for i, (cond, _) in reversed(list(enumerate(pending))):
             wid = F.when(cond, F.lit(i)).otherwise(wid)
         tagged = base.withColumn("w", wid).where(F.col("w").isNotNull())
-        stats = {r["w"]: r for r in tagged.groupBy("w").agg(
-            F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-            F.approx_count_distinct("x").alias("nd")).collect()}
-        if level == 0:
-            total = stats[0]["n"] if 0 in stats else 0
-            wanted = ranks(total) if callable(ranks) else ranks
-            pending = [(F.lit(True), {r: r for r in sorted(set(wanted)) if 1 <= r <= total})]
-            if not pending[0][1]:
-                return found, total
+        if stats is None:
+            stats = {r["w"]: r for r in tagged.groupBy("w").agg(
+                F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+                F.approx_count_distinct("x").alias("nd")).collect()}
         exact_ids, split_ids = [], []
         for i in range(len(pending)):
-            s = stats.get(i)
-            if s is None:
+            st = stats.get(i)
+            if st is None or not pending[i][1]:
                 continue
-            if s["nd"] <= DISTINCT_LIMIT or s["lo"] == s["hi"] or level >= MAX_LEVELS:
+            if st["nd"] <= DISTINCT_LIMIT or st["lo"] == st["hi"] or level >= MAX_LEVELS:
                 exact_ids.append(i)
             else:
                 split_ids.append(i)
-        next_pending: list[tuple[Column, dict[int, int]]] = []
+        next_pending: list = []
         if exact_ids:
             rows = (tagged.where(F.col("w").isin(exact_ids)).groupBy("w", "x").count()
-                    .collect())
+                    .collect())  # at most DISTINCT_LIMIT values per window
             by_window: dict[int, list] = {}
             for r in rows:
                 by_window.setdefault(r["w"], []).append((r["x"], r["count"]))
             for i in exact_ids:
-                counts = sorted(by_window.get(i, []))
                 wanted = sorted(pending[i][1].items())
                 cum, j = 0, 0
-                for value, c in counts:
+                for value, c in sorted(by_window.get(i, [])):
                     while j < len(wanted) and wanted[j][0] <= cum + c:
                         found[wanted[j][1]] = value
                         j += 1
@@ -83,34 +73,72 @@ def order_statistics(values: DataFrame, column: str, ranks) -> tuple[dict[int, f
             widths = {}
             bucket_expr = F.lit(None).cast("long")
             for i in reversed(split_ids):
-                s = stats[i]
-                width = (float(s["hi"]) - float(s["lo"])) / BUCKETS
+                st = stats[i]
+                width = (float(st["hi"]) - float(st["lo"])) / BUCKETS
                 if width <= 0 or not math.isfinite(width):
                     width = 1.0
-                widths[i] = (float(s["lo"]), width)
+                widths[i] = (float(st["lo"]), width)
                 bucket_expr = F.when(F.col("w") == i, _bucket(F.col("x"), *widths[i])).otherwise(bucket_expr)
             hist = (tagged.where(F.col("w").isin(split_ids)).withColumn("b", bucket_expr)
-                    .groupBy("w", "b").count().collect())
+                    .groupBy("w", "b").count().collect())  # at most BUCKETS rows per window
             by_window = {}
             for r in hist:
                 by_window.setdefault(r["w"], []).append((r["b"], r["count"]))
             for i in split_ids:
-                counts = sorted(by_window.get(i, []))
                 wanted = sorted(pending[i][1].items())
                 cum, j = 0, 0
-                groups: dict[int, dict[int, int]] = {}
-                for b, c in counts:
+                groups: dict[int, dict] = {}
+                for b, c in sorted(by_window.get(i, [])):
                     while j < len(wanted) and wanted[j][0] <= cum + c:
                         groups.setdefault(b, {})[wanted[j][0] - cum] = wanted[j][1]
                         j += 1
                     cum += c
-                cond_parent = pending[i][0]
                 for b, sub in groups.items():
-                    cond = cond_parent & (_bucket(F.col("x"), *widths[i]) == F.lit(b))
+                    cond = pending[i][0] & (_bucket(F.col("x"), *widths[i]) == F.lit(b))
                     next_pending.append((cond, sub))
         pending = next_pending
+        stats = None
         level += 1
-    return found, total
+    return found
+
+
+def _stacked(values: DataFrame, columns: list[str]) -> DataFrame:
+    """One (c, x) row per non-NULL, non-NaN value of each column, x as DOUBLE."""
+    cells = F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("x"))
+                      for i, c in enumerate(columns)])
+    return (values.select(F.inline(cells))
+            .where(F.col("x").isNotNull() & ~F.isnan(F.col("x"))))
+
+
+def order_statistics(values: DataFrame, column: str, ranks) -> tuple[dict[int, float], int]:
+    """Exact values at 1-based ``ranks`` among the non-NULL values of ``column``.
+
+    ``ranks`` is a list, or a function of the value count returning one.
+    Returns the values by rank and the count.
+    """
+    found, counts = multi_order_statistics(values, [column], lambda c, n: ranks(n) if callable(ranks)
+                                           else ranks)
+    return {r: v for (_, r), v in found.items()}, counts[column]
+
+
+def multi_order_statistics(values: DataFrame, columns: list[str], ranks):
+    """Order statistics of several columns at once; ``ranks(column, n)`` lists the ranks.
+
+    Returns ({(column, rank): value}, {column: non-NULL count}).
+    """
+    base = _stacked(values, columns)
+    first = {r["c"]: r for r in base.groupBy("c").agg(
+        F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+        F.approx_count_distinct("x").alias("nd")).collect()}
+    counts = {c: (first[i]["n"] if i in first else 0) for i, c in enumerate(columns)}
+    pending, stats = [], {}
+    for i, c in enumerate(columns):
+        n = counts[c]
+        wanted = {r: (c, r) for r in sorted(set(ranks(c, n))) if 1 <= r <= n}
+        if wanted:
+            stats[len(pending)] = first[i]
+            pending.append((F.col("c") == i, wanted))
+    return _refine(base, pending, stats), counts
 
 
 def type7_positions(n: int, fractions: list[float]) -> dict[float, tuple[int, float]]:
@@ -123,29 +151,43 @@ def type7_positions(n: int, fractions: list[float]) -> dict[float, tuple[int, fl
     return out
 
 
+def _interpolate(stats, n: int, fractions, key=lambda r: r) -> dict[float, float]:
+    out = {}
+    for f, (j, g) in type7_positions(n, fractions).items():
+        lo = float(stats[key(j)])
+        if g > 0 and j + 1 <= n:
+            out[f] = lo + g * (float(stats[key(j + 1)]) - lo)
+        else:
+            out[f] = lo
+    return out
+
+
+def _type7_ranks(n: int, fractions) -> list[int]:
+    out = set()
+    for j, g in type7_positions(n, fractions).values():
+        out.add(j)
+        if g > 0 and j + 1 <= n:
+            out.add(j + 1)
+    return sorted(out)
+
+
 def exact_quantiles(values: DataFrame, column: str, fractions: list[float]) -> dict[float, float | None]:
     """Quantiles interpolated between order statistics (position 1 + f(n-1)).
 
     On 1, 2, 3, 10 the quartiles are 1.75, 2.5 and 4.75.  Returns NULL (None)
     for every fraction when the column has no non-NULL value.
     """
-    def ranks(n: int) -> list[int]:
-        out = set()
-        for j, g in type7_positions(n, fractions).values():
-            out.add(j)
-            if g > 0 and j + 1 <= n:
-                out.add(j + 1)
-        return sorted(out)
-
-    stats, n = order_statistics(values, column, ranks)
-    if n == 0:
-        return {f: None for f in fractions}
+    return multi_quantiles(values, [column], fractions)[column]
+
+
+def multi_quantiles(values: DataFrame, columns: list[str],
+                    fractions: list[float]) -> dict[str, dict[float, float | None]]:
+    """``exact_quantiles`` for several columns, sharing every pass over the data."""
+    found, counts = multi_order_statistics(values, columns,
+                                           lambda c, n: _type7_ranks(n, fractions))
     out = {}
-    for f, (j, g) in type7_positions(n, fractions).items():
-        lo = float(stats[j])
-        if g > 0 and j + 1 <= n:
-            hi = float(stats[j + 1])
-            out[f] = lo + g * (hi - lo)
-        else:
-            out[f] = lo
+    for c in columns:
+        n = counts[c]
+        out[c] = ({f: None for f in fractions} if n == 0 else
+                  _interpolate(found, n, fractions, key=lambda r, c=c: (c, r)))
     return out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import calendar_year
-from ..functions.quantiles import exact_quantiles
+from ..functions.quantiles import multi_quantiles
 from .ranking import global_positions, small_positions, top_k_with_ties
 
 NUMERIC_TYPES = ("bigint", "int", "double", "float", "smallint", "tinyint", "decimal")
@@ -31,7 +31,7 @@ def column_summary(df: DataFrame) -> DataFrame:
             aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
                      F.avg(x).alias(f"{c}__mean")]
     base = df.agg(*aggs)
-    quart = {c: exact_quantiles(df, c, [0.25, 0.5, 0.75]) for c in numeric}
+    quart = multi_quantiles(df, numeric, [0.25, 0.5, 0.75])
     rows = []
     for c, _ in df.dtypes:
         def stat(name):

@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 GRID_POINTS = 80
 SPAN = 0.75
 LOESS_MAX_POINTS = 1000
+# Exact loess gathers, per grid point, the distances to all points; refuse
+# point sets beyond this size (use the spline, whose cost is one scan).
+LOESS_HARD_LIMIT = 100000
 SPLINE_KNOTS = 8
 Z95 = 1.959963984540054
 
@@ -50,6 +53,8 @@ def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
     if not stats["n"]:
         return spark.createDataFrame([], "pos INT, x DOUBLE, fit DOUBLE")
     n = stats["n"]
+    if n > LOESS_HARD_LIMIT:
+        raise ValueError(f"loess over {n} points: use spline_smooth for large point sets")
     q = int(math.floor(span * n))
     grid = _grid(stats["lo"], stats["hi"], grid_size)
     cells = F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.lit(g).alias("x0"))
