@@ -176,3 +176,56 @@ def test_no_python_udfs_in_the_model_plans(spark, sf001):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def _numpy_loess(xs, ys, grid, span=0.75):
+    n = len(xs)
+    q = int(np.floor(span * n))
+    out = []
+    for x0 in grid:
+        d = np.abs(xs - x0)
+        h = np.sort(d)[q - 1]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0)
+        if (w > 0).sum() < 3:
+            out.append(None)
+            continue
+        u = xs - x0
+        X = np.stack([np.ones_like(u), u, u * u], axis=1)
+        beta = np.linalg.solve(X.T @ (w[:, None] * X), X.T @ (w * ys))
+        out.append(beta[0])
+    return out
+
+
+def test_release_year_trend_matches_brute_force(spark, sf001):
+    points = explore.mean_by_release_year(spark, sf001).where("year_released IS NOT NULL").toPandas()
+    xs = points["year_released"].to_numpy(float)
+    ys = points["rating"].to_numpy(float)
+    rows = explore.release_year_trend(spark, sf001).orderBy("pos").collect()
+    grid = np.linspace(xs.min(), xs.max(), 80)
+    want = _numpy_loess(xs, ys, grid)
+    assert [r["pos"] for r in rows] == list(range(1, 81))
+    for r, g, w in zip(rows, grid, want):
+        assert r["x"] == pytest.approx(g)
+        if w is None:
+            assert r["fit"] is None
+        else:
+            assert r["fit"] == pytest.approx(w, abs=1e-8)
+
+
+def test_user_movie_pivot_matches_brute_force(spark, sf001):
+    p = pipeline_for(spark, sf001)
+    main = p.main().toPandas()
+    titles = p.clean_movies().select("movieId", "raw_title").toPandas()
+    counts = main.groupby("movieId").size()
+    top = counts[counts >= counts.sort_values(ascending=False).iloc[4]].index
+    users = list(range(1, 11))
+    rated = main[main.userId.isin(users) & main.movieId.isin(top)]
+    want = set()
+    for u in sorted(set(rated.userId)):
+        for m in top:
+            cell = rated[(rated.userId == u) & (rated.movieId == m)]["rating"]
+            want.add((u, int(m), titles.set_index("movieId").loc[m, "raw_title"],
+                      float(cell.iloc[0]) if len(cell) else None))
+    got = {(r["userId"], r["movieId"], r["raw_title"], r["rating"])
+           for r in explore.user_movie_pivot(spark, sf001).collect()}
+    assert got == want
