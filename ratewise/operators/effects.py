@@ -24,8 +24,9 @@ How it runs on Spark:
   sequential fit then runs on those cells only: the sum of residuals of a key
   equals the sum over its cells of (cell sum - cell count * earlier cell
   effects), so no further pass over the fact table is needed.
-* Every effect table is materialised (written once) before the next stage reads
-  it, which keeps plans short and recovery after a lost executor cheap.
+* Every high-cardinality effect table and the cell table are materialised
+  (written once) before the next stage reads them, which keeps plans short and
+  recovery after a lost executor cheap.
 """
 
 from __future__ import annotations
@@ -184,7 +185,9 @@ def fit_effects(train: DataFrame, lambdas: Sequence[float], factors=DEFAULT_FACT
             table = agg.select(key, F.col("n").cast("long").alias("n"), _array_of(
                 [F.col(f"s{k}") / (F.col("n") + F.lit(lam)) for k, lam in enumerate(lambdas)])
                 .alias("b"))
-            model.tables[name] = persist(f"effect_{name}", table)
+            # derived from the written cell table, whose size is bounded by the
+            # key combinations: cheap to recompute, so not written again
+            model.tables[name] = table
             done.append((name, key))
     return model
 

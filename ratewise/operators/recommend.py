@@ -44,7 +44,6 @@ def recommend_top_k(main: DataFrame, model: EffectModel, k: int = 10, lam_index:
     score = sum((F.coalesce(F.col(f"b_{n}"), F.lit(float("-inf"))) for n in movie_factors), F.lit(0.0))
     ranked = global_positions(scored.withColumn("score", score),
                               [F.col("score").desc(), F.col("movieId").asc()], persist=persist)
-    ranked = persist(ranked)
     n_movies = ranked.count()
 
     users = main.select("userId").distinct()

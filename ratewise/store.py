@@ -99,11 +99,14 @@ class TableStore:
             if path_exists(self.spark, path):
                 # an earlier attempt stopped half-way: write beside it
                 target = f"{path}-{uuid.uuid4().hex[:8]}"
-            writer = build().write.mode("errorifexists")
+            built = build()
+            writer = built.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
-            df = self.spark.read.parquet(target)
+            # the schema is known, so reading back needs no footer inference
+            reader = self.spark.read if partition_by else self.spark.read.schema(built.schema)
+            df = reader.parquet(target)
         with _LOCK:
             self._memo[path] = df
         return df
