@@ -7,7 +7,8 @@
       -> final four-factor model refitted on main
 
 Each stage is written once under the shared work folder (see ``store``) and
-read back by every job that needs it, so a report on ``main`` does not redo
+read back by every job that needs it (the hold-outs partitioned by ``split``, so
+a reader of validation or test scans only that folder), so a report on ``main`` does not redo
 cleaning and splitting, and a lost executor only repeats the current stage.
 """
 
@@ -106,7 +107,8 @@ class RatingPipeline:
                 "validation_holdout",
                 [self.fingerprint("ratings", "movies"), VALIDATION_SEED, str(VALIDATION_P)],
                 lambda: sampling.holdout(self.rating_table(), VALIDATION_SEED, VALIDATION_P,
-                                         "validation", "main", cold_start="return"))
+                                         "validation", "main", cold_start="return"),
+                partition_by=("split",))
 
     def main(self) -> DataFrame:
         return self.outer_split().where(F.col("split") == "main").select(*TABLE_COLUMNS)
@@ -121,7 +123,8 @@ class RatingPipeline:
                 "train_test_holdout",
                 [self.fingerprint("ratings", "movies"), TEST_SEED, str(TEST_P)],
                 lambda: sampling.holdout(self.main(), TEST_SEED, TEST_P,
-                                         "test", "train", cold_start="drop"))
+                                         "test", "train", cold_start="drop"),
+                partition_by=("split",))
 
     def train(self) -> DataFrame:
         return self.inner_split().where(F.col("split") == "train").select(*TABLE_COLUMNS)
