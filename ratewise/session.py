@@ -17,12 +17,15 @@ _LOCK = threading.Lock()
 _LOCAL_ROOTS: dict[str, str] = {}
 
 # Settings the jobs are designed around: adaptive execution re-plans joins at
-# runtime (broadcast conversion from measured sizes, splitting of skewed
-# partitions such as the blockbuster movie), and UTC keeps calendar logic stable.
+# runtime (broadcast only when the measured size of a side is under
+# spark.sql.autoBroadcastJoinThreshold, a sort-merge join otherwise, and
+# splitting of skewed partitions such as the blockbuster movie's, even where
+# that costs an extra shuffle), and UTC keeps calendar logic stable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
