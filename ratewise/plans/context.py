@@ -163,9 +163,6 @@ class RatingPipeline:
             best[f] = (lam, None if null_flag else score)
         return best
 
-    def sweep_index(self, lam: float) -> int:
-        return SWEEP_GRID.index(lam)
-
     @cached_property
     def final_model(self) -> effects.EffectModel:
         """Four-factor model refitted on main at the tuned four-factor penalty."""
@@ -173,13 +170,3 @@ class RatingPipeline:
         with self._lock:
             key = [self.fingerprint("ratings", "movies"), lam]
             return effects.fit_effects(self.main(), [lam], persist=self._persist("final", key))
-
-    def model_at(self, n_factors: int, lam: float) -> tuple[effects.EffectModel, int]:
-        """The sweep model and the index of ``lam`` in its grid (fit on train)."""
-        if lam in SWEEP_GRID:
-            return self.sweep_model, SWEEP_GRID.index(lam)
-        key = [self.fingerprint("ratings", "movies"), "single", n_factors, lam]
-        model = effects.fit_effects(self.train(), [lam],
-                                    factors=effects.DEFAULT_FACTORS[:n_factors],
-                                    persist=self._persist(f"train_{n_factors}", key))
-        return model, 0

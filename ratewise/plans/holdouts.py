@@ -2,7 +2,7 @@
 
 The validation split (seed 1, 10%) returns cold-start rows to main; the tuning
 split of main (seed 755, 20%) discards them.  Both splits are materialised by
-the pipeline and written partitioned by nothing but their label column.
+the pipeline and written partitioned by their label column.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reshape, sampling
 from . import reference_sql as R
-from .context import (TABLE_COLUMNS, TEST_P, VALIDATION_P, VALIDATION_SEED, pipeline_for)
+from .context import TABLE_COLUMNS, VALIDATION_P, pipeline_for
 
 SAMPLE_SIZE, SAMPLE_SEED = 100, 1
 

@@ -110,7 +110,3 @@ class TableStore:
         with _LOCK:
             self._memo[path] = df
         return df
-
-    def new_folder(self, name: str) -> str:
-        """A fresh, unused folder path for outputs of one run."""
-        return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,6 @@ orders.
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import duckdb
 import pandas as pd

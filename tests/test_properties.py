@@ -229,3 +229,26 @@ def test_user_movie_pivot_matches_brute_force(spark, sf001):
     got = {(r["userId"], r["movieId"], r["raw_title"], r["rating"])
            for r in explore.user_movie_pivot(spark, sf001).collect()}
     assert got == want
+
+
+def test_factorisation_improves_held_out_error_on_low_rank_data(spark):
+    from ratewise.operators.factorise import residual_factorisation
+    # made-up ratings with a rank-2 user x movie interaction on top of additive effects
+    rng = np.random.default_rng(21)
+    users, movies = rng.normal(0, 1, (300, 2)), rng.normal(0, 1, (120, 2))
+    rows = []
+    for u in range(300):
+        for m in rng.choice(120, size=40, replace=False):
+            m = int(m)
+            r = 3.5 + 0.3 * np.sin(m) + 0.2 * np.cos(u) + 0.6 * float(users[u] @ movies[m])
+            rows.append((u, m, float(r + rng.normal(0, 0.1)), 0, "g", 2000,
+                         "test" if rng.random() < 0.2 else "train"))
+    df = spark.createDataFrame(rows, "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT, "
+                                     "genres STRING, year_released INT, part STRING")
+    train, test = df.where("part = 'train'"), df.where("part = 'test'")
+    model = effects.fit_effects(train, [1.0])
+    test = test.join(train.select("userId").distinct(), "userId", "left_semi") \
+               .join(train.select("movieId").distinct(), "movieId", "left_semi")
+    res = {r["method"]: r["rmse"] for r in
+           residual_factorisation(train, test, model, rank=4, reg=0.05, max_iter=10).collect()}
+    assert res["four effects + residual factors"] < 0.7 * res["four effects"]
