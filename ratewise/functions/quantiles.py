@@ -21,18 +21,20 @@ DISTINCT_LIMIT = 20000
 MAX_LEVELS = 6
 
 
-def _bucket(x: Column, lo: float, width: float) -> Column:
+def _bucket(x: Column, lo: float, width: float, buckets: int = BUCKETS) -> Column:
     b = F.floor((x.cast("double") - F.lit(lo)) / F.lit(width))
-    return F.least(F.greatest(b, F.lit(0)), F.lit(BUCKETS - 1)).cast("long")
+    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("long")
 
 
-def _refine(base: DataFrame, pending: list, stats: dict | None = None) -> dict[tuple, float]:
+def _refine(base: DataFrame, pending: list, stats: dict | None = None,
+            buckets: int = BUCKETS, distinct_limit: int = DISTINCT_LIMIT) -> dict[tuple, float]:
     """Resolve windows of values to exact order statistics.
 
     ``base`` has a double column ``x``; each pending window is (condition,
     {rank within the window: result key}).  Every level costs one job for
     per-window statistics (skipped when ``stats`` is given) and one for either
     exact value counts (few distinct values) or bucket counts (refinement).
+    At most ``buckets`` or ``distinct_limit`` rows per window reach the driver.
     """
     found: dict = {}
     level = 0
@@ -50,14 +52,14 @@ def _refine(base: DataFrame, pending: list, stats: dict | None = None) -> dict[t
             st = stats.get(i)
             if st is None or not pending[i][1]:
                 continue
-            if st["nd"] <= DISTINCT_LIMIT or st["lo"] == st["hi"] or level >= MAX_LEVELS:
+            if st["nd"] <= distinct_limit or st["lo"] == st["hi"] or level >= MAX_LEVELS:
                 exact_ids.append(i)
             else:
                 split_ids.append(i)
         next_pending: list = []
         if exact_ids:
             rows = (tagged.where(F.col("w").isin(exact_ids)).groupBy("w", "x").count()
-                    .collect())  # at most DISTINCT_LIMIT values per window
+                    .collect())  # at most distinct_limit values per window
             by_window: dict[int, list] = {}
             for r in rows:
                 by_window.setdefault(r["w"], []).append((r["x"], r["count"]))
@@ -74,13 +76,13 @@ def _refine(base: DataFrame, pending: list, stats: dict | None = None) -> dict[t
             bucket_expr = F.lit(None).cast("long")
             for i in reversed(split_ids):
                 st = stats[i]
-                width = (float(st["hi"]) - float(st["lo"])) / BUCKETS
+                width = (float(st["hi"]) - float(st["lo"])) / buckets
                 if width <= 0 or not math.isfinite(width):
                     width = 1.0
                 widths[i] = (float(st["lo"]), width)
-                bucket_expr = F.when(F.col("w") == i, _bucket(F.col("x"), *widths[i])).otherwise(bucket_expr)
+                bucket_expr = F.when(F.col("w") == i, _bucket(F.col("x"), *widths[i], buckets)).otherwise(bucket_expr)
             hist = (tagged.where(F.col("w").isin(split_ids)).withColumn("b", bucket_expr)
-                    .groupBy("w", "b").count().collect())  # at most BUCKETS rows per window
+                    .groupBy("w", "b").count().collect())  # at most ``buckets`` rows per window
             by_window = {}
             for r in hist:
                 by_window.setdefault(r["w"], []).append((r["b"], r["count"]))
@@ -94,7 +96,7 @@ def _refine(base: DataFrame, pending: list, stats: dict | None = None) -> dict[t
                         j += 1
                     cum += c
                 for b, sub in groups.items():
-                    cond = pending[i][0] & (_bucket(F.col("x"), *widths[i]) == F.lit(b))
+                    cond = pending[i][0] & (_bucket(F.col("x"), *widths[i], buckets) == F.lit(b))
                     next_pending.append((cond, sub))
         pending = next_pending
         stats = None
@@ -121,9 +123,13 @@ def order_statistics(values: DataFrame, column: str, ranks) -> tuple[dict[int, f
     return {r: v for (_, r), v in found.items()}, counts[column]
 
 
-def multi_order_statistics(values: DataFrame, columns: list[str], ranks):
+def multi_order_statistics(values: DataFrame, columns: list[str], ranks,
+                           buckets: int = BUCKETS, distinct_limit: int = DISTINCT_LIMIT):
     """Order statistics of several columns at once; ``ranks(column, n)`` lists the ranks.
 
+    With many columns, smaller ``buckets`` and ``distinct_limit`` keep what
+    each pass brings to the driver small, at the cost of more passes.
+
     Returns ({(column, rank): value}, {column: non-NULL count}).
     """
     base = _stacked(values, columns)
@@ -138,7 +144,7 @@ def multi_order_statistics(values: DataFrame, columns: list[str], ranks):
         if wanted:
             stats[len(pending)] = first[i]
             pending.append((F.col("c") == i, wanted))
-    return _refine(base, pending, stats), counts
+    return _refine(base, pending, stats, buckets, distinct_limit), counts
 
 
 def type7_positions(n: int, fractions: list[float]) -> dict[float, tuple[int, float]]:

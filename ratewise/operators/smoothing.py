@@ -4,8 +4,10 @@ Loess (Cleveland 1979), span 0.75, degree 2, tricube weights, evaluated on an
 evenly spaced grid.  Each point row is expanded once per grid point (a
 generator over a literal grid, not a join), the bandwidth at a grid point is
 the distance to its q-th nearest point, and the local fit is solved in closed
-form from weighted moments of the centred x.  It is used for bounded point
-sets: one point per release year, or per movie when there are few movies.
+form from weighted moments of the centred x.  The q-th nearest distance is an
+exact order statistic found by histogram refinement, so no group gathers the
+point set; the cost is a few scans of points x grid, which is why the automatic
+choice still prefers the one-scan spline for large point sets.
 
 The penalised spline (in the spirit of Wood 2011) fits a cubic truncated-power
 basis with knots at approximate quantiles of x.  Spark aggregates the
@@ -23,12 +25,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import multi_order_statistics
+
 GRID_POINTS = 80
 SPAN = 0.75
 LOESS_MAX_POINTS = 1000
-# Exact loess gathers, per grid point, the distances to all points; refuse
-# point sets beyond this size (use the spline, whose cost is one scan).
-LOESS_HARD_LIMIT = 100000
+# Buckets per grid point in each pass of the bandwidth search (80 grid points
+# bring at most 80 x 1024 counts to the driver per pass).
+BANDWIDTH_BUCKETS = 1024
 SPLINE_KNOTS = 8
 Z95 = 1.959963984540054
 
@@ -53,23 +57,27 @@ def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
     if not stats["n"]:
         return spark.createDataFrame([], "pos INT, x DOUBLE, fit DOUBLE")
     n = stats["n"]
-    if n > LOESS_HARD_LIMIT:
-        raise ValueError(f"loess over {n} points: use spline_smooth for large point sets")
     q = int(math.floor(span * n))
     grid = _grid(stats["lo"], stats["hi"], grid_size)
-    cells = F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.lit(g).alias("x0"))
-                      for i, g in enumerate(grid)])
-    pairs = pts.select("x", "y", F.inline(cells)).withColumn("d", F.abs(F.col("x") - F.col("x0")))
-    # bandwidth: distance to the q-th nearest point (the point set is bounded)
+    # bandwidth at each grid point: the distance to its q-th nearest point,
+    # found exactly by histogram refinement over one distance column per grid
+    # point, so no task or group ever holds a whole point set
+    h = [None] * len(grid)
     if q >= 1:
-        band = pairs.groupBy("pos").agg(
-            F.element_at(F.sort_array(F.collect_list("d")), q).alias("h"))
-    else:
-        band = pairs.groupBy("pos").agg(F.lit(None).cast("double").alias("h"))
+        names = [f"d{i}" for i in range(len(grid))]
+        dists = pts.select(*[F.abs(F.col("x") - F.lit(g)).alias(c) for c, g in zip(names, grid)])
+        found, _ = multi_order_statistics(dists, names, lambda c, m: [q],
+                                          buckets=BANDWIDTH_BUCKETS,
+                                          distinct_limit=BANDWIDTH_BUCKETS)
+        h = [found.get((c, q)) for c in names]
+    cells = F.array(*[F.struct(F.lit(i + 1).alias("pos"), F.lit(g).alias("x0"),
+                               F.lit(bw).cast("double").alias("h"))
+                      for i, (g, bw) in enumerate(zip(grid, h))])
+    weighted = pts.select("x", "y", F.inline(cells)).withColumn("d", F.abs(F.col("x") - F.col("x0")))
     u = F.col("x") - F.col("x0")
     ratio = F.col("d") / F.col("h")
     w = F.when(F.col("d") < F.col("h"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
-    weighted = pairs.join(band, "pos").withColumn("w", w).withColumn("u", u)
+    weighted = weighted.withColumn("w", w).withColumn("u", u)
     m = weighted.groupBy("pos", "x0").agg(
         F.count_if(F.col("w") > 0).alias("npos"),
         *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],

@@ -212,6 +212,21 @@ def test_release_year_trend_matches_brute_force(spark, sf001):
             assert r["fit"] == pytest.approx(w, abs=1e-8)
 
 
+def test_loess_bandwidth_search_on_many_points_matches_brute_force(spark):
+    # More distinct distances per grid point than one pass brings back, so the
+    # bandwidth search refines buckets; repeated x values add ties at the cut.
+    rng = np.random.default_rng(11)
+    xs = rng.uniform(0, 50, 3500)
+    xs = np.concatenate([xs, xs[:500]])
+    ys = np.cos(xs / 8) + rng.normal(0, 0.2, xs.size)
+    pts = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x DOUBLE, y DOUBLE")
+    rows = smoothing.loess(pts, "x", "y").orderBy("pos").collect()
+    grid = [r["x"] for r in rows]
+    want = _numpy_loess(xs, ys, np.array(grid))
+    for r, w in zip(rows, want):
+        assert r["fit"] == pytest.approx(w, abs=1e-8)
+
+
 def test_user_movie_pivot_matches_brute_force(spark, sf001):
     p = pipeline_for(spark, sf001)
     main = p.main().toPandas()
