@@ -15,6 +15,7 @@ def _lines(spark, values):
 
 
 def test_movie_lines_follow_the_three_field_rule(spark):
+    # made-up catalogue lines, deliberately malformed
     rows = lines.parse_movie_lines(_lines(spark, [
         '1::"Quoted" Tale: Two (1980)::Drama', "2::Short (1990)", "3::A::B (2000)::Drama",
         "", "x1::Bad::Drama", " 4 ::Spaced (1999)::Comedy\r"])).collect()
@@ -24,6 +25,7 @@ def test_movie_lines_follow_the_three_field_rule(spark):
 
 
 def test_rating_lines_accept_zero_fractions_and_reject_the_rest(spark):
+    # made-up rating lines, deliberately malformed
     tagged = lines.tag_rating_lines(_lines(spark, [
         "1::2::4::100", "1::2::3.5::100.0\r", " 3 :: 4 ::5:: 7 ", "", "   ", "1::2::4",
         "1::2::NA::100", "1::2::4,5::100", "u1::2::4::100", "1\t2\t4\t100", "1::2::4::100::x",
@@ -37,6 +39,7 @@ def test_rating_lines_accept_zero_fractions_and_reject_the_rest(spark):
 
 
 def test_titles_split_at_the_last_parenthesised_group(spark):
+    # made-up catalogue rows with odd titles
     movies = spark.createDataFrame(
         [(1, "Beta (Le Beta) (1995)", "Drama"), (2, "Serial (2007-)", None), (3, "No Year", ""),
          (4, "Blank (1999) ", "Drama"), (5, "Zeta (1990)", "B"), (5, "Alpha (1991)", None),

@@ -8,6 +8,7 @@ import pytest
 
 from ratewise.operators import cleaning, effects
 
+# made-up catalogue and ratings, small enough to fit by hand
 MOVIES = [(1, "Alpha (1995)", "Action|Comedy"), (2, "Beta (Le Beta) (1995)", "Drama"),
           (3, "Gamma (1980)", "Drama"), (4, "Delta (2001)", "Action|Comedy")]
 TRAIN = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 4.5), (2, 1, 4.0), (2, 2, 2.0), (3, 1, 4.5),

@@ -117,6 +117,7 @@ def test_recommendations_match_brute_force(spark):
 
 def test_merge_is_idempotent(spark, tmp_path):
     store = merge.RatingStore(spark, str(tmp_path / "store"))
+    # made-up store rows and a batch with a re-rate and an invalid rating
     base = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)],
                                  "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
     batch = spark.createDataFrame([(1, 1, 5.0, 20), (2, 2, 2.0, 5), (1, 2, 1.0, 5), (3, 3, 7.0, 1)],
