@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import effects, merge, recommend, sampling, smoothing
-from ratewise.plans import explore, holdouts, modelling
+from ratewise.plans import explore, holdouts, modelling, prepare
 from ratewise.plans.context import pipeline_for
 from ratewise.streaming import ingest
+from tests.compare import duckdb_result
 
 
 def test_validation_split_laws(spark, sf001):
@@ -129,6 +130,22 @@ def test_merge_is_idempotent(spark, tmp_path):
     assert store.versions() == [0, 1, 2]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_raw_line_is_ingested_quarantined_or_blank(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    lines = duckdb_result(data, "SELECT line FROM rating_lines")["line"]
+    blank = int(lines.str.replace("\r$", "", regex=True).str.fullmatch(r"[ \t]*").sum())
+    valid = len(duckdb_result(data, prepare.INGEST_RATING_LINES_SQL))
+    quarantined = prepare.rating_line_quarantine(spark, data)
+    assert prepare.ingest_rating_lines(spark, data).count() == valid
+    assert quarantined.count() == len(lines) - blank - valid
+    assert quarantined.where("reason IS NULL").count() == 0
+    movie_lines = duckdb_result(data, "SELECT line FROM movie_lines")["line"]
+    empty = int((movie_lines.str.replace("\r$", "", regex=True) == "").sum())
+    movie_valid = len(duckdb_result(data, prepare.INGEST_MOVIE_LINES_SQL))
+    assert prepare.movie_line_quarantine(spark, data).count() == len(movie_lines) - empty - movie_valid
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     src = Path(tempfile.mkdtemp(prefix="ratewise-src-"))
     out = Path(tempfile.mkdtemp(prefix="ratewise-out-"))
