@@ -1,8 +1,8 @@
 """Cleaning of the rating log and the catalogue, the wide rating table, and
 defect reports.
 
-Shuffle budget: ``clean_ratings`` is one aggregation on (userId, movieId), a
-key with no hot value; ``clean_movies`` aggregates the small catalogue; the
+Shuffle budget: ``clean_ratings`` is one hash aggregation on (userId,
+movieId), a key with no hot value; ``clean_movies`` aggregates the small catalogue; the
 wide table is one left join on movieId, whose blockbuster skew adaptive
 execution splits (or removes, by broadcasting a small catalogue).
 """
@@ -27,15 +27,20 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One valid rating per (userId, movieId): the latest, ties by larger rating.
 
-    Exact repeats collapse naturally.  The max of a (timestamp, rating) struct
-    is an ordinary aggregate, so Spark combines it map-side before the shuffle.
+    Exact repeats collapse naturally.  A valid rating is a half star, so
+    (timestamp, rating) packs into one long, ``timestamp * 16 + 2 * rating``,
+    whose maximum is the latest row with ties going to the larger rating.  The
+    max of a long is a hash aggregate that Spark combines map-side before the
+    shuffle, with no sort (a struct maximum would sort every row first).
+    Timestamps must lie within +-2^59 seconds, far beyond any calendar date.
     """
+    packed = F.shiftleft(F.col("timestamp"), 4) + (F.col("rating") * 2).cast("long")
     latest = (valid_ratings(ratings)
               .groupBy("userId", "movieId")
-              .agg(F.max(F.struct("timestamp", "rating")).alias("last")))
+              .agg(F.max(packed).alias("last")))
     return latest.select("userId", "movieId",
-                         F.col("last.rating").alias("rating"),
-                         F.col("last.timestamp").alias("timestamp"))
+                         (F.col("last").bitwiseAND(15).cast("double") / 2).alias("rating"),
+                         F.shiftright(F.col("last"), 4).alias("timestamp"))
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:

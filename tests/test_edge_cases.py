@@ -64,6 +64,16 @@ def test_clean_ratings_keeps_latest_then_larger(spark):
     assert got == [(1, 1, 4.0, 20), (3, 9, 0.5, 1)]
 
 
+def test_clean_ratings_handles_times_before_1970_and_half_stars(spark):
+    # made-up rows: negative epoch seconds, a tie on time, every half step
+    rows = [(1, 1, 3.0, -5), (1, 1, 4.5, -5), (1, 1, 5.0, -6), (2, 2, 0.5, 0), (2, 2, 0.5, -1)]
+    rows += [(3, m, m / 2, 1_700_000_000) for m in range(1, 11)]
+    ratings = spark.createDataFrame(rows, "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
+    got = sorted(tuple(r) for r in cleaning.clean_ratings(ratings).collect())
+    want = [(1, 1, 4.5, -5), (2, 2, 0.5, 0)] + [(3, m, m / 2, 1_700_000_000) for m in range(1, 11)]
+    assert got == want
+
+
 def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x DOUBLE")
     q = exact_quantiles(df, "x", [0.25, 0.5, 0.75])

@@ -116,20 +116,35 @@ def test_recommendations_match_brute_force(spark):
         assert have == want
 
 
-def test_merge_is_idempotent(spark, tmp_path):
+@pytest.mark.parametrize("max_pairs", [None, 0], ids=["broadcast", "shuffle"])
+def test_merge_is_idempotent(spark, tmp_path, max_pairs):
     store = merge.RatingStore(spark, str(tmp_path / "store"))
     # made-up store rows and a batch with a re-rate and an invalid rating
-    base = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)],
+    base = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10), (4, 4, 2.5, 3)],
                                  "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
-    batch = spark.createDataFrame([(1, 1, 5.0, 20), (2, 2, 2.0, 5), (1, 2, 1.0, 5), (3, 3, 7.0, 1)],
+    batch = spark.createDataFrame([(1, 1, 5.0, 20), (2, 2, 2.0, 5), (1, 2, 1.0, 5), (3, 3, 7.0, 1),
+                                   (4, 4, None, 9)],
                                   "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
     store.initialise(base)
-    once = sorted(tuple(r) for r in store.merge(batch).collect())
-    twice = sorted(tuple(r) for r in store.merge(batch).collect())
-    assert once == twice == [(1, 1, 5.0, 20), (1, 2, 4.0, 10), (2, 2, 2.0, 5)]
+    once = sorted(tuple(r) for r in store.merge(batch, max_broadcast_pairs=max_pairs).collect())
+    twice = sorted(tuple(r) for r in store.merge(batch, max_broadcast_pairs=max_pairs).collect())
+    assert once == twice == [(1, 1, 5.0, 20), (1, 2, 4.0, 10), (2, 2, 2.0, 5), (4, 4, 2.5, 3)]
     assert store.versions() == [0, 1, 2]
 
 
+def test_merge_paths_agree_on_real_batches(spark, sf001, tmp_path):
+    clean = pipeline_for(spark, sf001).clean_ratings()
+    batch = prepare.ingest_rating_lines(spark, sf001)
+    results = []
+    for max_pairs in (None, 0):
+        store = merge.RatingStore(spark, str(tmp_path / f"store-{max_pairs}"))
+        store.initialise(clean)
+        results.append(store.merge(batch, max_broadcast_pairs=max_pairs))
+    a, b = results
+    assert a.count() == b.count() == a.select("userId", "movieId").distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_every_raw_line_is_ingested_quarantined_or_blank(spark, data_root, folder):
     data = f"{data_root}/{folder}"
