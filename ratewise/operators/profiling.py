@@ -94,10 +94,11 @@ def most_rated_movies(df: DataFrame, persist=None) -> DataFrame:
 
 def ratings_per_year(df: DataFrame, since: int = 1993, as_of_year: int = 2018) -> DataFrame:
     """Per movie released since ``since``: count, years to ``as_of_year``, mean, rate."""
+    # title and year are fixed per movie in the rating table, so they join the
+    # grouping key: a hash aggregate, where min(title) would sort every row
     per_movie = (df.where(F.col("year_released").isNotNull() & (F.col("year_released") >= since))
-                 .groupBy("movieId")
-                 .agg(F.count("*").alias("n"), F.min("year_released").alias("year"),
-                      F.min("title").alias("title"), F.avg("rating").alias("rating")))
+                 .groupBy("movieId", "title", F.col("year_released").alias("year"))
+                 .agg(F.count("*").alias("n"), F.avg("rating").alias("rating")))
     years = (F.lit(as_of_year) - F.col("year")).cast("int")
     return per_movie.select(
         "movieId", "title", "n", years.alias("years"), "rating",
@@ -147,9 +148,9 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def movie_profile(main: DataFrame, per_year: DataFrame, movie_effects: DataFrame) -> DataFrame:
     """One row per movie: catalogue fields, activity, yearly rate and effect."""
-    stats = main.groupBy("movieId").agg(
-        F.min("title").alias("title"), F.min("genres").alias("genres"),
-        F.min("year_released").alias("year_released"),
+    # catalogue fields are fixed per movie in the rating table: grouping by them
+    # keeps the aggregate a hash aggregate (a string min would sort every row)
+    stats = main.groupBy("movieId", "title", "genres", "year_released").agg(
         F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
     return (stats.join(per_year.select("movieId", "rate"), "movieId", "left")
             .join(movie_effects.select("movieId", F.col("b").alias("b_i")), "movieId", "left"))

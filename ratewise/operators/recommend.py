@@ -32,8 +32,8 @@ def recommend_top_k(main: DataFrame, model: EffectModel, k: int = 10, lam_index:
     persist = persist or (lambda df: df.checkpoint(eager=True))
     slack = k
     want = k + slack
-    movies = main.groupBy("movieId").agg(F.min("genres").alias("genres"),
-                                         F.min("year_released").alias("year_released"))
+    # genres and year are fixed per movie in the rating table
+    movies = main.select("movieId", "genres", "year_released").distinct()
     has = dict(model.factors)
     movie_factors = [n for n in ("movie", "genres", "year") if n in has]
     scored = movies
