@@ -88,7 +88,9 @@ def run_count_stream(spark: SparkSession, folder: str, file_glob: str, out_dir:
 def read_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Current (movieId, n, mean_rating): each movie's row from its latest batch."""
     changes = spark.read.parquet(changes_dir)
+    # a movie has one row per batch id (a replayed batch repeats it exactly), so
+    # the two max_by picks come from the same row; fixed-width buffers keep this
+    # a hash aggregate
     latest = changes.groupBy("movieId").agg(
-        F.max(F.struct("batch_id", "n", "total")).alias("last"))
-    return latest.select("movieId", F.col("last.n").alias("n"),
-                         (F.col("last.total") / F.col("last.n")).alias("mean_rating"))
+        F.max_by("n", "batch_id").alias("n"), F.max_by("total", "batch_id").alias("total"))
+    return latest.select("movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
