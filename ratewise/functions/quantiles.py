@@ -27,7 +27,8 @@ def _bucket(x: Column, lo: float, width: float, buckets: int = BUCKETS) -> Colum
 
 
 def _refine(base: DataFrame, pending: list, stats: dict | None = None,
-            buckets: int = BUCKETS, distinct_limit: int = DISTINCT_LIMIT) -> dict[tuple, float]:
+            buckets: int = BUCKETS, distinct_limit: int = DISTINCT_LIMIT,
+            first_ids: Column | None = None) -> dict[tuple, float]:
     """Resolve windows of values to exact order statistics.
 
     ``base`` has a double column ``x``; each pending window is (condition,
@@ -35,13 +36,18 @@ def _refine(base: DataFrame, pending: list, stats: dict | None = None,
     per-window statistics (skipped when ``stats`` is given) and one for either
     exact value counts (few distinct values) or bucket counts (refinement).
     At most ``buckets`` or ``distinct_limit`` rows per window reach the driver.
+    ``first_ids``, if given, computes the window index of the first level
+    directly (instead of testing every window's condition in turn).
     """
     found: dict = {}
     level = 0
     while pending:
-        wid = F.lit(None).cast("int")
-        for i, (cond, _) in reversed(list(enumerate(pending))):
-            wid = F.when(cond, F.lit(i)).otherwise(wid)
+        if level == 0 and first_ids is not None:
+            wid = first_ids
+        else:
+            wid = F.lit(None).cast("int")
+            for i, (cond, _) in reversed(list(enumerate(pending))):
+                wid = F.when(cond, F.lit(i)).otherwise(wid)
         tagged = base.withColumn("w", wid).where(F.col("w").isNotNull())
         if stats is None:
             stats = {r["w"]: r for r in tagged.groupBy("w").agg(
@@ -137,14 +143,20 @@ def multi_order_statistics(values: DataFrame, columns: list[str], ranks,
         F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.approx_count_distinct("x").alias("nd")).collect()}
     counts = {c: (first[i]["n"] if i in first else 0) for i, c in enumerate(columns)}
-    pending, stats = [], {}
+    pending, stats, index = [], {}, {}
     for i, c in enumerate(columns):
         n = counts[c]
         wanted = {r: (c, r) for r in sorted(set(ranks(c, n))) if 1 <= r <= n}
         if wanted:
             stats[len(pending)] = first[i]
+            index[i] = len(pending)
             pending.append((F.col("c") == i, wanted))
-    return _refine(base, pending, stats, buckets, distinct_limit), counts
+    # each first-level window is one whole stacked column: its index is a lookup
+    if index and all(i == w for i, w in index.items()):
+        first_ids = F.when(F.col("c") < len(pending), F.col("c"))
+    else:
+        first_ids = None
+    return _refine(base, pending, stats, buckets, distinct_limit, first_ids), counts
 
 
 def type7_positions(n: int, fractions: list[float]) -> dict[float, tuple[int, float]]:

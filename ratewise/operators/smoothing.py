@@ -48,10 +48,16 @@ def _det3(a, b, c, d, e, f, g, h, i):
 
 
 def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
-          span: float = SPAN) -> DataFrame:
-    """(pos, x, fit) on an even grid from min x to max x; fit NULL under 3 weighted points."""
+          span: float = SPAN, persist=None) -> DataFrame:
+    """(pos, x, fit) on an even grid from min x to max x; fit NULL under 3 weighted points.
+
+    The points are read by several passes; ``persist`` (e.g. a checkpoint)
+    materialises them once when they are costly to recompute.
+    """
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
                 .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    if persist is not None:
+        pts = persist(pts)
     stats = pts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n")).first()
     spark = points.sparkSession
     if not stats["n"]:

@@ -133,7 +133,10 @@ def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loess curve (span 0.75, degree 2) of mean rating by release year, 80 grid points."""
     points = mean_by_release_year(spark, data_dir).where(F.col("year_released").isNotNull())
-    return smoothing.loess(points, "year_released", "rating")
+    # one point per release year, aggregated from the whole table: written once
+    # (a checkpoint in the shared folder) before the bandwidth passes read it
+    return smoothing.loess(points, "year_released", "rating",
+                           persist=lambda df: df.checkpoint(eager=True))
 
 
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
