@@ -7,7 +7,8 @@ therefore never forms user x movie pairs:
 
 1. rank all movies once by their movie score (a parallel global sort);
 2. for each user, collect the positions of their rated movies among the top D
-   positions (at most D values per user) and take the first unrated positions;
+   positions (at most D values per user) and take the first unrated positions,
+   which lie within the first (k + slack + rated count) positions;
 3. users who rated almost all of the top D are retried with D four times
    larger, so the search is exact for everyone, and stops at the catalogue size;
 4. the chosen candidates (k plus a slack of k per user) are scored with the full
@@ -55,10 +56,14 @@ def recommend_top_k(main: DataFrame, model: EffectModel, k: int = 10, lam_index:
         top = ranked.where(F.col("pos") <= d).select("movieId", "pos")
         rated = (pairs.join(top, "movieId")
                  .groupBy("userId").agg(F.collect_list("pos").alias("rated")))
+        # the first `want` unrated positions lie within 1 .. want + |rated|, so
+        # only that range is built, and array_except drops the rated ones with
+        # a hash set (order kept): linear in the user's rated positions
+        rated_pos = F.coalesce(F.col("rated"), F.array().cast("array<long>"))
+        upper = F.least(F.lit(d).cast("long"), (F.size(rated_pos) + want).cast("long"))
         cands = (users.join(rated, "userId", "left")
-                 .select("userId", F.slice(F.filter(
-                     F.sequence(F.lit(1).cast("long"), F.lit(d).cast("long")),
-                     lambda p: ~F.array_contains(F.coalesce(F.col("rated"), F.array().cast("array<long>")), p)),
+                 .select("userId", F.slice(F.array_except(
+                     F.sequence(F.lit(1).cast("long"), upper), rated_pos),
                      1, want).alias("cands")))
         if d >= n_movies:
             chosen.append(cands)

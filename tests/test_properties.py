@@ -116,6 +116,34 @@ def test_recommendations_match_brute_force(spark):
         assert have == want
 
 
+def test_recommendations_search_deeper_for_heavy_raters(spark):
+    rng = np.random.default_rng(5)
+    # made-up ratings: 300 movies; a few users rated 280 to 299 of them, so
+    # their unrated movies lie beyond the first search depths
+    rows = []
+    for u in range(30):
+        k = int(rng.integers(280, 300)) if u < 4 else int(rng.integers(1, 20))
+        for m in (int(x) for x in rng.choice(300, size=k, replace=False)):
+            rows.append((u, m, float(rng.integers(1, 11)) / 2, 0, f"g{m % 5}", 1980 + m % 7))
+    main = spark.createDataFrame(rows, "userId BIGINT, movieId BIGINT, rating DOUBLE, "
+                                       "timestamp BIGINT, genres STRING, year_released INT")
+    model = effects.fit_effects(main, [1.0])
+    got = recommend.recommend_top_k(main, model, k=10).toPandas()
+    eff = {name: {r[0]: r["b"] for r in model.effect(name).collect()}
+           for name, _ in model.factors}
+    movies = {m: (g, y) for _, m, _, _, g, y in rows}
+    rated = {}
+    for u, m, *_ in rows:
+        rated.setdefault(u, set()).add(m)
+    for u in rated:
+        cands = sorted((-(model.mu + eff["movie"][m] + eff["user"][u] + eff["genres"][g]
+                          + eff["year"][y]), m)
+                       for m, (g, y) in movies.items() if m not in rated[u])
+        want = [m for _, m in cands[:10]]
+        have = got[got.userId == u].sort_values("rank")["movieId"].tolist()
+        assert have == want, u
+
+
 @pytest.mark.parametrize("max_pairs", [None, 0], ids=["broadcast", "shuffle"])
 def test_merge_is_idempotent(spark, tmp_path, max_pairs):
     store = merge.RatingStore(spark, str(tmp_path / "store"))
