@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import effects, merge, recommend, sampling, smoothing
+from ratewise.operators import cleaning, effects, merge, profiling, recommend, sampling, smoothing
 from ratewise.plans import explore, holdouts, modelling, prepare
 from ratewise.plans.context import pipeline_for
+from ratewise.sources import tables
 from ratewise.streaming import ingest
 from tests.compare import duckdb_result
 
@@ -239,6 +240,24 @@ def test_no_python_udfs_in_the_model_plans(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_fact_table_aggregates_are_hash_aggregates(spark, sf001):
+    # a sort-based aggregate sorts every input row; over the rating log and the
+    # rating table only hash aggregates (combined map-side) should appear
+    p = pipeline_for(spark, sf001)
+    main = p.main()
+    plans = [cleaning.clean_ratings(tables.read_ratings(spark, sf001)),
+             profiling.ratings_per_year(main),
+             explore.top_by_yearly_rate(spark, sf001),
+             modelling.movie_profile(spark, sf001),
+             modelling.user_profile(spark, sf001),
+             explore.ratings_per_movie(spark, sf001),
+             explore.genre_popularity(spark, sf001),
+             recommend.recommend_top_k(main, p.final_model, k=3)]
+    for df in plans:
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in text, text
+
+
 def _numpy_loess(xs, ys, grid, span=0.75):
     n = len(xs)
     q = int(np.floor(span * n))
