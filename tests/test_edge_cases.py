@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.functions.quantiles import exact_quantiles
-from ratewise.operators import cleaning, histogram, profiling, ranking, reshape, sampling
+from ratewise.operators import cleaning, histogram, merge, profiling, ranking, reshape, sampling
 from ratewise.sources import lines
 
 
@@ -170,3 +170,9 @@ def test_pivot_rejects_shared_titles(spark):
                                    "movieId BIGINT, raw_title STRING")
     with pytest.raises(reshape.PivotConflict):
         reshape.pivot_cells(main, top, titles, [1])
+
+
+@pytest.mark.parametrize("text,size", [("10485760b", 10485760), ("10MB", 10 << 20), ("64k", 64 << 10),
+                                       ("1g", 1 << 30), ("-1", -1), ("100", 100)])
+def test_broadcast_threshold_settings_parse_to_bytes(text, size):
+    assert merge._size_in_bytes(text) == size
