@@ -71,6 +71,36 @@ def test_spline_matches_the_generating_curve(spark):
     assert all(r["lo"] <= r["fit"] <= r["hi"] for r in rows)
 
 
+def test_spline_reproduces_a_cubic_exactly(spark):
+    # the penalty acts on the knot terms only, so a cubic is fitted exactly
+    def cubic(x):
+        return 3.2 + 0.4 * x - 0.05 * x ** 2 + 0.002 * x ** 3
+
+    xs = np.linspace(0, 30, 1500)
+    pts = spark.createDataFrame([(float(a), float(cubic(a))) for a in xs], "x DOUBLE, y DOUBLE")
+    rows = smoothing.spline_smooth(pts, "x", "y").orderBy("pos").collect()
+    assert len(rows) == 80
+    for r in rows:
+        assert r["fit"] == pytest.approx(cubic(r["x"]), abs=1e-6)
+        assert r["hi"] - r["lo"] < 1e-4
+
+
+def test_popularity_trend_is_the_spline_of_its_points(spark, sf001):
+    points = explore.ratings_per_year(spark, sf001).where("rate IS NOT NULL") \
+        .select("rate", "rating").toPandas()
+    local = spark.createDataFrame([(float(a), float(b)) for a, b in points.itertuples(index=False)],
+                                  "rate DOUBLE, rating DOUBLE").repartition(3)
+    want = smoothing.spline_smooth(local, "rate", "rating").orderBy("pos").collect()
+    got = explore.popularity_trend(spark, sf001).orderBy("pos").collect()
+    assert [r["pos"] for r in got] == list(range(1, 81))
+    assert points["rate"].min() == pytest.approx(got[0]["x"])
+    assert points["rate"].max() == pytest.approx(got[-1]["x"])
+    for g, w in zip(got, want):
+        for c in ("x", "fit", "se", "lo", "hi"):
+            assert g[c] == pytest.approx(w[c], rel=1e-6, abs=1e-9)
+        assert g["lo"] <= g["fit"] <= g["hi"]
+
+
 def test_approximate_answers_are_within_their_bounds(spark, sf001):
     clean = pipeline_for(spark, sf001).clean_ratings()
     n = clean.count()
