@@ -179,15 +179,20 @@ def test_recommendations_search_deeper_for_heavy_raters(spark):
 def test_merge_is_idempotent(spark, tmp_path, max_pairs):
     store = merge.RatingStore(spark, str(tmp_path / "store"))
     # made-up store rows and a batch with a re-rate and an invalid rating
-    base = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10), (4, 4, 2.5, 3)],
+    base = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10), (4, 4, 2.5, 3), (None, 5, 3.0, 1)],
                                  "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
     batch = spark.createDataFrame([(1, 1, 5.0, 20), (2, 2, 2.0, 5), (1, 2, 1.0, 5), (3, 3, 7.0, 1),
-                                   (4, 4, None, 9)],
+                                   (4, 4, None, 9), (None, 5, 4.0, 2)],
                                   "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT")
     store.initialise(base)
-    once = sorted(tuple(r) for r in store.merge(batch, max_broadcast_pairs=max_pairs).collect())
-    twice = sorted(tuple(r) for r in store.merge(batch, max_broadcast_pairs=max_pairs).collect())
-    assert once == twice == [(1, 1, 5.0, 20), (1, 2, 4.0, 10), (2, 2, 2.0, 5), (4, 4, 2.5, 3)]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: (t[0] is not None, t))
+
+    once = rows(store.merge(batch, max_broadcast_pairs=max_pairs))
+    twice = rows(store.merge(batch, max_broadcast_pairs=max_pairs))
+    assert once == twice == [(None, 5, 4.0, 2), (1, 1, 5.0, 20), (1, 2, 4.0, 10), (2, 2, 2.0, 5),
+                             (4, 4, 2.5, 3)]
     assert store.versions() == [0, 1, 2]
 
 
