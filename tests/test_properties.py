@@ -293,6 +293,18 @@ def test_fact_table_aggregates_are_hash_aggregates(spark, sf001):
         assert "SortAggregate" not in text, text
 
 
+def test_split_readers_prune_partitions_and_columns(spark, sf001):
+    # the hold-outs are written partitioned by split: a reader of one split
+    # lists only that folder, and a two-column projection reads two columns
+    p = pipeline_for(spark, sf001)
+    for df, split in ((p.validation(), "validation"), (p.main(), "main"),
+                      (p.test(), "test"), (p.train(), "train")):
+        text = df.select("userId", "rating")._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(split" in text and "(split#" in text, text
+        assert f"= {split})" in text, text
+        assert "ReadSchema: struct<userId:bigint,rating:double>" in text, text
+
+
 def _numpy_loess(xs, ys, grid, span=0.75):
     n = len(xs)
     q = int(np.floor(span * n))
