@@ -16,7 +16,7 @@ from ..functions.columns import calendar_year
 from ..operators import cleaning, effects, factorise, recommend
 from ..operators.effects import rmse_expr
 from ..operators.histogram import histogram
-from ..operators.profiling import count_by, movie_profile as _movie_profile
+from ..operators.profiling import movie_profile as _movie_profile
 from ..operators.profiling import user_profile as _user_profile
 from . import reference_sql as R
 from .context import pipeline_for
@@ -252,7 +252,9 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-model validation error by decade of the movie's main rating count."""
     p = pipeline_for(spark, data_dir)
-    support = count_by(p.main(), "movieId")
+    # the final model was fitted on main, so its stored movie table already
+    # holds each movie's main rating count: no second pass over main
+    support = p.final_model.effect("movie").select("movieId", "n")
     scored = predict_ratings(spark, data_dir).join(support, "movieId", "left")
     bucket = (F.length(F.col("n").cast("string")) - 1).cast("int")
     return (scored.groupBy(bucket.alias("bucket"))
