@@ -166,10 +166,8 @@ def final_model_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("factor", "key", "n", "b")
 
 
-def _extremes(spark, data_dir) -> DataFrame:
+def _extremes(spark, data_dir, with_titles: bool = True) -> DataFrame:
     effects_df = model_movie(spark, data_dir)
-    main = pipeline_for(spark, data_dir).main()
-    titles = main.select("movieId", "title").distinct()
     top = effects_df.orderBy(F.col("b_i").desc(), F.col("movieId").asc()).limit(EXTREME_K)
     bottom = effects_df.orderBy(F.col("b_i").asc(), F.col("movieId").asc()).limit(EXTREME_K)
     w_top = Window.orderBy(F.col("b_i").desc(), F.col("movieId").asc())
@@ -179,6 +177,11 @@ def _extremes(spark, data_dir) -> DataFrame:
             .unionByName(bottom.select(F.lit("bottom").alias("side"),
                                        F.row_number().over(w_bot).cast("int").alias("pos"),
                                        "movieId", "n", "b_i")))
+    if not with_titles:
+        return both
+    # main's titles come from the cleaned catalogue (one row per movie), so the
+    # twenty titles are looked up there instead of in a pass over main
+    titles = pipeline_for(spark, data_dir).clean_movies().select("movieId", "title")
     return both.join(titles, "movieId", "left")
 
 
@@ -187,7 +190,7 @@ def extreme_effect_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_effect_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _extremes(spark, data_dir).select("side", "pos", "movieId", "n")
+    return _extremes(spark, data_dir, with_titles=False).select("side", "pos", "movieId", "n")
 
 
 def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
