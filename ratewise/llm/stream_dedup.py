@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from .common import documents, fresh_folder, stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keep the state on disk; don't reserve megabytes of it for each of many small stores.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 # Copies of one text compared against one copy of the original; beyond it the
 # original is repeated, so that a huge group is compared by many tasks.
@@ -56,7 +61,8 @@ def remember(batch: DataFrame, home: str, key: str = "doc_id", text: str = "text
     prints.write.mode("append").parquet(f"{home}/inbox")
     session = spark.newSession()  # the state settings stay out of the caller's session
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE_CONF.items():
+        session.conf.set(name, value)
     (session.readStream.schema(prints.schema).parquet(f"{home}/inbox")
      .groupBy("digest").agg(F.max("row").alias("last"), F.count(F.lit(1)).alias("n"))
      .writeStream.format("noop").outputMode("update")
