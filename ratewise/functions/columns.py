@@ -54,9 +54,21 @@ def title_year(title="title") -> Column:
 
 
 def calendar_year(epoch_seconds="timestamp") -> Column:
-    """UTC calendar year of epoch seconds, independent of the session time zone."""
-    days = F.floor(col_or_name(epoch_seconds) / F.lit(86400)).cast("int")
-    return F.year(F.date_from_unix_date(days))
+    """UTC calendar year of epoch seconds, independent of the session time zone.
+
+    The calendar repeats every 400 years (146,097 days), so any BIGINT has a year;
+    it is NULL only where the year itself exceeds an INT.
+    """
+    day = _floor_divide(col_or_name(epoch_seconds).cast("long"), 86400)
+    cycle = _floor_divide(day, 146097)
+    in_cycle = F.year(F.date_from_unix_date((day - cycle * 146097).cast("int")))
+    return (in_cycle + cycle * 400).try_cast("int")
+
+
+def _floor_divide(value: Column, by: int) -> Column:
+    """Exact floor(value / by) of a BIGINT, without a detour through doubles."""
+    whole = F.call_function("div", value, F.lit(by).cast("long"))
+    return whole - F.when(value % by < 0, 1).otherwise(0)
 
 
 def draw_digest(seed: int, *keys) -> Column:
@@ -81,7 +93,3 @@ def ceil_times(n: Column, p) -> Column:
 def ceil_times_int(n: int, p) -> int:
     frac = exact_fraction(p)
     return -((-n * frac.numerator) // frac.denominator)
-
-
-def sq(c: Column) -> Column:
-    return c * c

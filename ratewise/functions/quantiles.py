@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 65536
 DISTINCT_LIMIT = 20000
-MAX_LEVELS = 6
 
 
 def _bucket(x: Column, lo: float, width: float, buckets: int = BUCKETS) -> Column:
@@ -58,7 +57,7 @@ def _refine(base: DataFrame, pending: list, stats: dict | None = None,
             st = stats.get(i)
             if st is None or not pending[i][1]:
                 continue
-            if st["nd"] <= distinct_limit or st["lo"] == st["hi"] or level >= MAX_LEVELS:
+            if st["nd"] <= distinct_limit or st["lo"] == st["hi"]:
                 exact_ids.append(i)
             else:
                 split_ids.append(i)

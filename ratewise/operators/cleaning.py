@@ -28,19 +28,20 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One valid rating per (userId, movieId): the latest, ties by larger rating.
 
     Exact repeats collapse naturally.  A valid rating is a half star, so
-    (timestamp, rating) packs into one long, ``timestamp * 16 + 2 * rating``,
+    (timestamp, rating) packs into one decimal, ``timestamp * 16 + 2 * rating``,
     whose maximum is the latest row with ties going to the larger rating.  The
-    max of a long is a hash aggregate that Spark combines map-side before the
-    shuffle, with no sort (a struct maximum would sort every row first).
-    Timestamps must lie within +-2^59 seconds, far beyond any calendar date.
+    max of a number is a hash aggregate that Spark combines map-side before the
+    shuffle, with no sort (a struct maximum would sort every row first).  The
+    decimal holds every BIGINT timestamp exactly.
     """
-    packed = F.shiftleft(F.col("timestamp"), 4) + (F.col("rating") * 2).cast("long")
+    packed = (F.col("timestamp").cast("decimal(20,0)") * F.lit(16)
+              + (F.col("rating") * 2).cast("decimal(2,0)")).cast("decimal(24,0)")
     latest = (valid_ratings(ratings)
               .groupBy("userId", "movieId")
               .agg(F.max(packed).alias("last")))
-    return latest.select("userId", "movieId",
-                         (F.col("last").bitwiseAND(15).cast("double") / 2).alias("rating"),
-                         F.shiftright(F.col("last"), 4).alias("timestamp"))
+    halves = F.pmod(F.col("last"), F.lit(16).cast("decimal(24,0)"))
+    return latest.select("userId", "movieId", (halves.cast("double") / 2).alias("rating"),
+                         ((F.col("last") - halves) / F.lit(16)).cast("long").alias("timestamp"))
 
 
 def clean_movies(movies: DataFrame) -> DataFrame:

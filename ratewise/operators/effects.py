@@ -222,7 +222,9 @@ def rmse_by_penalty(model: EffectModel, test: DataFrame, label: str = "rating",
     for k in range(len(model.lambdas)):
         err = y - pred(k)
         aggs.append(F.sum(err * err).alias(f"se_{k}"))
-    totals = expanded.groupBy("n_factors").agg(*aggs)
+    # without test rows every count of factors still has its penalties, with no score
+    grid = test.sparkSession.createDataFrame([(c,) for c in counts], "n_factors int")
+    totals = grid.join(expanded.groupBy("n_factors").agg(*aggs), "n_factors", "left")
     per_lambda = F.array(*[F.struct(F.lit(lam).cast("double").alias("lambda"),
                                     F.col(f"se_{k}").alias("se"))
                            for k, lam in enumerate(model.lambdas)])

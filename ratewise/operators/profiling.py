@@ -88,8 +88,8 @@ def genre_rating_interval(df: DataFrame, min_n: int = 100000) -> DataFrame:
 
 def most_rated_movies(df: DataFrame, persist=None) -> DataFrame:
     counts = count_by(df, "movieId", "title")
-    return global_positions(counts, [F.col("n").desc(), F.col("movieId").asc()],
-                            persist=persist)
+    ranked = global_positions(counts, [F.col("n").desc(), F.col("movieId").asc()], persist=persist)
+    return ranked.withColumn("pos", F.col("pos").cast("int"))
 
 
 def ratings_per_year(df: DataFrame, since: int = 1993, as_of_year: int = 2018) -> DataFrame:
@@ -140,8 +140,8 @@ def approx_quantiles(df: DataFrame, columns=("rating", "timestamp"),
     return q.select(F.inline(F.array(*rows)))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates; a few kilobytes of state per task at any scale."""
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimates with a relative standard error of ``rsd``; a few kilobytes of state per task at any scale."""
     return df.agg(F.approx_count_distinct("userId", rsd).alias("n_users"),
                   F.approx_count_distinct("movieId", rsd).alias("n_movies"))
 

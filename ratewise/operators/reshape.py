@@ -23,12 +23,12 @@ def pivot_cells(main: DataFrame, top_movies: DataFrame, raw_titles: DataFrame,
     """(userId, movieId, raw_title, rating) for listed users x top movies.
 
     Only users with at least one rating of a top movie appear; missing cells
-    carry a NULL rating.
+    carry a NULL rating.  A movie without a title is named by its movieId.
     """
     movies = top_movies.select("movieId").join(raw_titles.select("movieId", "raw_title"),
                                                "movieId", "left")
     movie_rows = movies.collect()  # a top-k list: bounded by k plus ties
-    titles = [r["raw_title"] for r in movie_rows]
+    titles = [str(r["movieId"]) if r["raw_title"] is None else r["raw_title"] for r in movie_rows]
     if len(set(titles)) != len(titles):
         raise PivotConflict("two distinct top movies share the title column "
                             + repr(sorted(t for t in titles if titles.count(t) > 1)[:1]))

@@ -160,19 +160,3 @@ def spline_smooth(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINT
     rows = [(i + 1, float(g), float(f), float(s), float(f - Z95 * s), float(f + Z95 * s))
             for i, (g, f, s) in enumerate(zip(grid, fit, se))]
     return spark.createDataFrame(rows, schema)
-
-
-def smooth(points: DataFrame, x: str, y: str, method: str = "auto") -> DataFrame:
-    """Loess under ``LOESS_MAX_POINTS`` points, otherwise the penalised spline.
-
-    Both return (pos, x, fit, se, lo, hi); loess leaves the band NULL.
-    """
-    if method == "auto":
-        n = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).count()
-        method = "loess" if n < LOESS_MAX_POINTS else "spline"
-    if method == "loess":
-        return (loess(points, x, y)
-                .withColumn("se", F.lit(None).cast("double"))
-                .withColumn("lo", F.lit(None).cast("double"))
-                .withColumn("hi", F.lit(None).cast("double")))
-    return spline_smooth(points, x, y)

@@ -41,9 +41,15 @@ _PIPELINES: dict[tuple, "RatingPipeline"] = {}
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> "RatingPipeline":
-    """One pipeline object per session and data folder (stages are shared)."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"),
-           spark.conf.get("ratewise.store.root", None))
+    """One pipeline object per session, data folder and state of its files.
+
+    Stages are shared while the input files stay the same; replaced files get a
+    pipeline, and so models, of their own.
+    """
+    folder = data_dir.rstrip("/")
+    inputs = [input_fingerprint(spark, tables.table_path(folder, n)) for n in ("ratings", "movies")]
+    key = (id(spark), spark.sparkContext.applicationId, folder,
+           spark.conf.get("ratewise.store.root", None), str(inputs))
     with _LOCK:
         p = _PIPELINES.get(key)
         if p is None:

@@ -10,31 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..store import digest, path_exists
+from ..sources.tables import table_path
+from ..store import digest, is_folder, path_exists
 from ..streaming import ingest
 from .context import pipeline_for
 from .prepare import INGEST_RATING_LINES_SQL
 
-# The raw rating lines within a data folder; new files matching it are new batches.
-LINES_FILE = "rating_lines*.parquet"
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    """Folder to watch, names of its files, and the folder for outputs and progress.
 
-def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    A table stored as a folder is watched as it is: each new part file is a new
+    batch, and progress belongs to the folder's path.  A single file is a finished
+    table, so its progress belongs to that state of the file.
+    """
     p = pipeline_for(spark, data_dir)
-    return f"{p.store.root}/streams/{name}-{digest(p.fingerprint('rating_lines'))}"
+    path = table_path(p.data_dir, "rating_lines")
+    if is_folder(spark, path):
+        return path, "*", f"{p.store.root}/streams/{name}-{digest(path)}"
+    folder, _, file = path.rpartition("/")
+    return folder, file, f"{p.store.root}/streams/{name}-{digest(p.fingerprint('rating_lines'))}"
 
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over everything available and return the ratings table."""
-    out = _stream_dir(spark, data_dir, "ingest_rating_lines")
-    ratings_dir, _ = ingest.run_ingest_stream(spark, data_dir, LINES_FILE, out)
+    folder, files, out = _source(spark, data_dir, "ingest_rating_lines")
+    ratings_dir, _ = ingest.run_ingest_stream(spark, folder, files, out)
     return ingest.read_ingested(spark, ratings_dir)
 
 
 def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting stream over everything available and return current counts."""
-    out = _stream_dir(spark, data_dir, "movie_rating_counts")
-    changes = ingest.run_count_stream(spark, data_dir, LINES_FILE, out)
+    folder, files, out = _source(spark, data_dir, "movie_rating_counts")
+    changes = ingest.run_count_stream(spark, folder, files, out)
     if not path_exists(spark, changes):
         schema = T.StructType([T.StructField("movieId", T.LongType()),
                                T.StructField("n", T.LongType()),

@@ -7,7 +7,7 @@ chain, and it lets many reports share one prepared table.
 
 A table's folder name is a digest of everything that determines its content:
 the input files (path, size and modification time), the parameters and a
-version string of the code that builds it.  A folder is only ever written once
+version string of the code that builds it.  A folder appears whole, once written,
 and is reused when its ``_SUCCESS`` marker exists; nothing is deleted.
 """
 
@@ -20,6 +20,7 @@ import uuid
 from pathlib import Path
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import work_root
@@ -52,6 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> list:
     """Size and modification time of a file or folder (summed over its files)."""
     try:
@@ -93,20 +99,24 @@ class TableStore:
             if path in self._memo:
                 return self._memo[path]
         if path_exists(self.spark, path + "/_SUCCESS"):
-            df = self.spark.read.parquet(path)
+            try:
+                df = self.spark.read.parquet(path)
+            except AnalysisException:  # an empty partitioned table has no file that tells its schema
+                df = self.spark.read.schema(build().schema).parquet(path)
         else:
-            target = path
-            if path_exists(self.spark, path):
-                # an earlier attempt stopped half-way: write beside it
-                target = f"{path}-{uuid.uuid4().hex[:8]}"
+            # written beside its place and moved there whole, so that a stopped
+            # attempt leaves nothing that later sessions would have to avoid
+            target = f"{path}-{uuid.uuid4().hex[:8]}"
             built = build()
             writer = built.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
-            # the schema is known, so reading back needs no footer inference
-            reader = self.spark.read if partition_by else self.spark.read.schema(built.schema)
-            df = reader.parquet(target)
+            fs, place = _hadoop_path(self.spark, path)
+            if not fs.exists(place) and fs.rename(_hadoop_path(self.spark, target)[1], place):
+                target = path
+            # the schema is known, so an empty table can be read back, too
+            df = self.spark.read.schema(built.schema).parquet(target)
         with _LOCK:
             self._memo[path] = df
         return df

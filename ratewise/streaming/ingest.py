@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_valid_rating
 from ..sources.lines import RATING_COLUMNS, rejected_rows, tag_rating_lines, valid_rows
-from ..sources.tables import LINES_SCHEMA
+from ..sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 
 
 def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -59,7 +59,7 @@ def run_ingest_stream(spark: SparkSession, folder: str, file_glob: str, out_dir:
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    return spark.read.schema(RATINGS_SCHEMA).parquet(table_dir)
 
 
 def run_count_stream(spark: SparkSession, folder: str, file_glob: str, out_dir: str,
