@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents
+from .common import documents, stored
 
 # Documents the model is fitted on, words it may use, in how many of those documents
 # a word must occur, and by how many standard errors it must be commoner in toxic
@@ -121,12 +121,22 @@ def held_out(key: Column) -> Column:
 
 
 def train(rows: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> SentenceModel:
-    """Fit on labelled documents (``toxic`` 0 or 1) that are not held out."""
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col(key))).select(key, "toxic")
-    sample = (rows.select(key, text).join(known, key)
-              .orderBy(F.xxhash64(F.lit("labelled"), F.col(key)), key).limit(MOST_LABELLED)
-              .select(text, F.col("toxic").cast("int").alias("toxic")).toPandas())
-    return fit(sample[text].tolist(), sample["toxic"].tolist())
+    """Fit on labelled documents (``toxic`` 0 or 1) that are not held out.
+
+    The sample is drawn from identifiers alone, so only the texts drawn are moved.  A
+    document with several labels is toxic if one of them says so.
+    """
+    known = stored(
+        labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col(key)))
+        .groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
+        .join(rows.select(key), key, "left_semi")
+        .withColumn("draw", F.pmod(F.xxhash64(F.lit("labelled"), F.col(key)), F.lit(2**30)) / 2**30), "labelled")
+    share = 1.2 * MOST_LABELLED / max(1, known.count())  # a few more than wanted, then the exact number
+    drawn = known.where(F.col("draw") < share).orderBy("draw", key).limit(MOST_LABELLED).select(key, "toxic")
+    sample = (rows.select(key, F.col(text).alias("_text")).join(F.broadcast(drawn), key)
+              .groupBy(key).agg(F.max("_text").alias("text"), F.max("toxic").alias("toxic")).toPandas())
+    sample = sample.sort_values(key)
+    return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 
 def toxicity(text: Column, model: SentenceModel, threshold: float = THRESHOLD) -> Column:
