@@ -6,6 +6,8 @@ per-year activity, histograms, trend curves and a user-by-title pivot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..operators.ranking import first_k, top_k_with_ties
 from . import reference_sql as R
 from .context import TABLE_COLUMNS, pipeline_for
 
-# Parameters of the jobs.
+# Default parameters of the jobs.
 TOP_MOVIES_K = 5
 TOP_RATINGS_K = 5
 TOP_RATE_K = 25
@@ -59,8 +61,8 @@ def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.genre_popularity(_main(spark, data_dir))
 
 
-def genre_rating_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.genre_rating_interval(_main(spark, data_dir), GENRE_MIN_N)
+def genre_rating_interval(spark: SparkSession, data_dir: str, min_n: int = GENRE_MIN_N) -> DataFrame:
+    return P.genre_rating_interval(_main(spark, data_dir), min_n)
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,28 +73,30 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.count_by(_main(spark, data_dir), "rating")
 
 
-def top_movies_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_k_with_ties(P.count_by(_main(spark, data_dir), "movieId"), "n", TOP_MOVIES_K)
+def top_movies_with_ties(spark: SparkSession, data_dir: str, k: int = TOP_MOVIES_K) -> DataFrame:
+    return top_k_with_ties(P.count_by(_main(spark, data_dir), "movieId"), "n", k)
 
 
-def top_rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_k_with_ties(P.count_by(_main(spark, data_dir), "rating"), "n", TOP_RATINGS_K)
+def top_rating_values(spark: SparkSession, data_dir: str, k: int = TOP_RATINGS_K) -> DataFrame:
+    return top_k_with_ties(P.count_by(_main(spark, data_dir), "rating"), "n", k)
 
 
-def ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.ratings_per_year(_main(spark, data_dir), SINCE_YEAR, AS_OF_YEAR)
+def ratings_per_year(spark: SparkSession, data_dir: str, since: int = SINCE_YEAR,
+                     as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    return P.ratings_per_year(_main(spark, data_dir), since, as_of_year)
 
 
-def top_by_yearly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.top_by_yearly_rate(ratings_per_year(spark, data_dir), TOP_RATE_K)
+def top_by_yearly_rate(spark: SparkSession, data_dir: str, k: int = TOP_RATE_K,
+                       since: int = SINCE_YEAR, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    return P.top_by_yearly_rate(ratings_per_year(spark, data_dir, since, as_of_year), k)
 
 
 def mean_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.mean_by_release_year(_main(spark, data_dir))
 
 
-def mean_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.mean_by_user(pipeline_for(spark, data_dir).train(), MEAN_BY_USER_MIN_RATINGS)
+def mean_by_user(spark: SparkSession, data_dir: str, min_ratings: int = MEAN_BY_USER_MIN_RATINGS) -> DataFrame:
+    return P.mean_by_user(pipeline_for(spark, data_dir).train(), min_ratings)
 
 
 def ratings_by_rated_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +111,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_distinct_counts(pipeline_for(spark, data_dir).clean_ratings())
 
 
-def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = first_k(_main(spark, data_dir), [F.col("userId"), F.col("movieId")], FIRST_ROWS_K)
+def first_rows(spark: SparkSession, data_dir: str, k: int = FIRST_ROWS_K) -> DataFrame:
+    rows = first_k(_main(spark, data_dir), [F.col("userId"), F.col("movieId")], k)
     return rows.select("pos", *TABLE_COLUMNS)
 
 
@@ -145,13 +149,14 @@ def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.spline_smooth(points, "rate", "rating")
 
 
-def user_movie_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_movie_pivot(spark: SparkSession, data_dir: str, users: Sequence[int] = PIVOT_USERS,
+                     k: int = TOP_MOVIES_K) -> DataFrame:
     """Cells of listed users x top movies; the wide layout is written as a table."""
     p = pipeline_for(spark, data_dir)
     main = p.main()
-    top = top_movies_with_ties(spark, data_dir)
-    cells = reshape.pivot_cells(main, top, p.clean_movies(), PIVOT_USERS)
-    key = [p.fingerprint("ratings", "movies"), PIVOT_USERS, TOP_MOVIES_K]
+    top = top_movies_with_ties(spark, data_dir, k)
+    cells = reshape.pivot_cells(main, top, p.clean_movies(), list(users))
+    key = [p.fingerprint("ratings", "movies"), list(users), k]
     p.store.materialise("user_movie_pivot_wide", key, lambda: reshape.pivot_wide(cells))
     return cells
 

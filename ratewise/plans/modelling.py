@@ -41,6 +41,8 @@ def _effect_at(spark, data_dir, name: str, lam: float, label: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     model = p.sweep_model
     key = dict(model.factors)[name]
+    if lam not in model.lambdas:
+        raise ValueError(f"penalty {lam} is not on the fitted grid {model.lambdas}")
     k = model.lambdas.index(lam)
     return model.tables[name].select(key, "n", F.col("b")[k].alias(label))
 
@@ -61,24 +63,27 @@ def model_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effect_at(spark, data_dir, "user", 0.0, "b_u")
 
 
-def _best(spark, data_dir, f: int) -> float:
+def _penalty(spark, data_dir, f: int, lam: float | None) -> float:
+    """The penalty asked for, else the tuned one of the model with ``f`` factors."""
+    if lam is not None:
+        return float(lam)
     return pipeline_for(spark, data_dir).best_lambdas[f][0]
 
 
-def model_reg_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect_at(spark, data_dir, "movie", _best(spark, data_dir, 1), "b_i")
+def model_reg_movie(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
+    return _effect_at(spark, data_dir, "movie", _penalty(spark, data_dir, 1, lam), "b_i")
 
 
-def model_reg_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect_at(spark, data_dir, "user", _best(spark, data_dir, 2), "b_u")
+def model_reg_user(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
+    return _effect_at(spark, data_dir, "user", _penalty(spark, data_dir, 2, lam), "b_u")
 
 
-def model_reg_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect_at(spark, data_dir, "genres", _best(spark, data_dir, 3), "b_g")
+def model_reg_genre(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
+    return _effect_at(spark, data_dir, "genres", _penalty(spark, data_dir, 3, lam), "b_g")
 
 
-def model_reg_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect_at(spark, data_dir, "year", _best(spark, data_dir, 4), "b_y")
+def model_reg_year(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
+    return _effect_at(spark, data_dir, "year", _penalty(spark, data_dir, 4, lam), "b_y")
 
 
 def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
