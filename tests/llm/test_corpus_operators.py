@@ -90,6 +90,18 @@ def test_near_classes_equal_brute_force(rows):
     assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_rows_without_identifiers_pass_every_filter(spark):
+    # invented texts of 60 words
+    rng = random.Random(6)
+    texts = [sentence(rng, 60) for _ in range(6)]
+    data = [(None if i % 2 else i, t, "s", 1, "d") for i, t in enumerate(texts)]
+    rows = common.stored(spark.createDataFrame(data, SCHEMA), "test-nameless")
+    for kept in (near_dedup.drop_near_copies(rows), stream_dedup.drop_copies(rows)):
+        assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    assert {r["text"] for r in mixing.mix_documents(rows).collect()} == set(texts)
+    assert {p["doc_id"] for p in packing.pack_documents(rows).collect()} == {None, 0, 2, 4}
+
+
 def test_alignment_counts_order():
     a = near_dedup.shingles([str(i) for i in range(200)])
     moved = near_dedup.shingles([str(i) for i in [*range(100, 200), *range(100)]])
