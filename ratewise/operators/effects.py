@@ -24,9 +24,9 @@ How it runs on Spark:
   sequential fit then runs on those cells only: the sum of residuals of a key
   equals the sum over its cells of (cell sum - cell count * earlier cell
   effects), so no further pass over the fact table is needed.
-* Every high-cardinality effect table and the cell table are materialised
-  (written once) before the next stage reads them, which keeps plans short and
-  recovery after a lost executor cheap.
+* Every effect table and the cell table are materialised (written once) before
+  the next stage reads them, which keeps plans short, recovery after a lost
+  executor cheap, and the tables' sizes known when rows are scored.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ DEFAULT_FACTORS = (("movie", "movieId"), ("user", "userId"),
 # Factors fitted on the bounded cell table rather than by row joins.
 CELL_FACTORS = ("genres", "year", "rated_year")
 
+# Effect tables of up to this many bytes are sent to every executor for scoring.
+MOST_SENT = 64 << 20
+
 Persist = Callable[[str, DataFrame], DataFrame]
 
 
@@ -75,6 +78,7 @@ class EffectModel:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     n_rows: int = 0
     sum_form: set = field(default_factory=set)
+    sizes: dict[str, int] = field(default_factory=dict)  # keys per factor
 
     def b(self, name: str, k: int) -> Column:
         """The effect of factor ``name`` at penalty index k, on a row from ``attach``."""
@@ -93,15 +97,28 @@ class EffectModel:
         key = dict(self.factors)[name]
         return self.tables[name].select(key, "n", F.col("b")[k].alias("b"))
 
+    def _bytes(self, name: str) -> int:
+        """Generous size in memory of a factor's joined columns."""
+        values = 2 if name in self.sum_form else len(self.lambdas)
+        return self.sizes[name] * (128 + 8 * values)
+
     def attach(self, df: DataFrame, n_factors: int | None = None) -> DataFrame:
-        """Left-join each factor's effects onto ``df`` (see ``attached_columns``)."""
+        """Left-join each factor's effects onto ``df`` (see ``attached_columns``).
+
+        The smallest table goes first.  Tables of up to ``MOST_SENT`` bytes are sent to
+        every executor, so no row is shuffled by genre or year, where a few values hold
+        most rows; larger ones, the users' as a rule, are joined last by a shuffle.
+        """
         out = df
-        for name, key in self.factors[: n_factors or len(self.factors)]:
+        factors = self.factors[: n_factors or len(self.factors)]
+        for name, key in sorted(factors, key=lambda factor: self._bytes(factor[0])):
             if name in self.sum_form:
                 value = [F.col("n").alias(f"n_{name}"), F.col("s").alias(f"s_{name}")]
             else:
                 value = [F.col("b").alias(f"b_{name}")]
             table = self.tables[name].select(F.col(key).alias("_k"), *value)
+            if self._bytes(name) <= MOST_SENT:
+                table = F.broadcast(table)
             out = out.join(table, out[key].eqNullSafe(table["_k"]), "left").drop("_k")
         return out
 
@@ -162,6 +179,7 @@ def fit_effects(train: DataFrame, lambdas: Sequence[float], factors=DEFAULT_FACT
                 [F.col(f"s{k}") / (F.col("n") + F.lit(lam)) for k, lam in enumerate(lambdas)])
                 .alias("b"))
         model.tables[name] = persist(f"effect_{name}", table)
+        model.sizes[name] = model.tables[name].count()
         fitted.append((name, key))
 
     if cell_factors:
@@ -185,9 +203,8 @@ def fit_effects(train: DataFrame, lambdas: Sequence[float], factors=DEFAULT_FACT
             table = agg.select(key, F.col("n").cast("long").alias("n"), _array_of(
                 [F.col(f"s{k}") / (F.col("n") + F.lit(lam)) for k, lam in enumerate(lambdas)])
                 .alias("b"))
-            # derived from the written cell table, whose size is bounded by the
-            # key combinations: cheap to recompute, so not written again
-            model.tables[name] = table
+            model.tables[name] = persist(f"effect_{name}", table)
+            model.sizes[name] = model.tables[name].count()
             done.append((name, key))
     return model
 

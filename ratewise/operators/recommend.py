@@ -7,82 +7,117 @@ therefore never forms user x movie pairs:
 
 1. rank all movies once by their movie score (a parallel global sort);
 2. for each user, collect the positions of their rated movies among the top D
-   positions (at most D values per user) and take the first unrated positions,
-   which lie within the first (k + slack + rated count) positions;
+   positions (at most D values per user) and take the first k unrated positions,
+   which lie within the first (k + rated count) positions;
 3. users who rated almost all of the top D are retried with D four times
    larger, so the search is exact for everyone, and stops at the catalogue size;
-4. the chosen candidates (k plus a slack of k per user) are scored with the full
-   prediction and ranked per user, ties by movieId.
+4. the candidates are scored with the full prediction and ranked per user, ties
+   by movieId.
 
-The slack absorbs rounding differences between the movie score and the full
-prediction sum when two movies' scores are within a few ulps.
+The movie score and the full prediction add the same effects in another order, so
+movies whose scores differ by a rounding error may change places.  Each position
+therefore knows its ``reach``, the last position that could still overtake it, and
+every unrated movie up to the k-th one's reach is a candidate.
+
+The searched top of the ranking carries the movies' effects and is sent to every
+executor while it has at most ``MOST_SENT`` movies; users' rows are then shuffled by
+user only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .effects import EffectModel
 from .ranking import global_positions
 
+# Scores closer than this may be equal but for rounding: sums of a few effects of
+# single-digit size are exact to about 1e-14.
+TOLERANCE = 1e-9
+
+# Movies at the top of the ranking that are sent to every executor (about 100 MB).
+MOST_SENT = 1_000_000
+
+
+def ranked_movies(main: DataFrame, model: EffectModel, lam_index: int, persist) -> DataFrame:
+    """movieId, its effects b_*, its position ``pos`` and that position's ``reach``."""
+    # genres and year are fixed per movie in the rating table
+    scored = main.select("movieId", "genres", "year_released").distinct()
+    effects = []
+    for name, key in model.factors:
+        if name != "user":
+            table = model.effect(name, lam_index).select(F.col(key).alias("_k"), F.col("b").alias(f"b_{name}"))
+            scored = scored.join(table, scored[key].eqNullSafe(table["_k"]), "left").drop("_k")
+            effects.append(f"b_{name}")
+    score = sum((F.coalesce(F.col(b), F.lit(float("-inf"))) for b in effects), F.lit(0.0))
+    ranked = global_positions(scored.select("movieId", *effects, score.alias("score")),
+                              [F.col("score").desc(), F.col("movieId").asc()], persist=persist)
+
+    # scores within the tolerance lie in the same step or in the next one
+    ranked = ranked.withColumn("step", F.floor(F.greatest("score", F.lit(-1e6)) / TOLERANCE))
+    steps = ranked.groupBy("step").agg(
+        F.max("pos").alias("end"), F.min(F.struct(*effects)).alias("low"), F.max(F.struct(*effects)).alias("high"))
+    below = steps.select((F.col("step") + 1).alias("step"), F.col("end").alias("end_below"))
+    # movies with the very same effects have the same prediction and keep their order
+    same = F.col("end_below").isNull() & (F.col("low") == F.col("high"))
+    reach = F.when(same, F.col("pos")).otherwise(F.coalesce("end_below", "end"))
+    return persist(ranked.join(steps, "step").join(below, "step", "left")
+                   .select("movieId", *effects, "pos", reach.alias("reach")))
+
 
 def recommend_top_k(main: DataFrame, model: EffectModel, k: int = 10, lam_index: int = 0,
                     persist=None) -> DataFrame:
     """(userId, rank, movieId, pred) for each user of ``main``."""
     persist = persist or (lambda df: df.checkpoint(eager=True))
-    slack = k
-    want = k + slack
-    # genres and year are fixed per movie in the rating table
-    movies = main.select("movieId", "genres", "year_released").distinct()
-    has = dict(model.factors)
-    movie_factors = [n for n in ("movie", "genres", "year") if n in has]
-    scored = movies
-    for name in movie_factors:
-        key = has[name]
-        t = model.tables[name].select(F.col(key).alias("_k"), F.col("b")[lam_index].alias(f"b_{name}"))
-        scored = scored.join(t, scored[key].eqNullSafe(t["_k"]), "left").drop("_k")
-    score = sum((F.coalesce(F.col(f"b_{n}"), F.lit(float("-inf"))) for n in movie_factors), F.lit(0.0))
-    ranked = global_positions(scored.withColumn("score", score),
-                              [F.col("score").desc(), F.col("movieId").asc()], persist=persist)
+    ranked = ranked_movies(main, model, lam_index, persist)
     n_movies = ranked.count()
 
+    def top(d: int, *columns: str) -> DataFrame:
+        rows = ranked.where(F.col("pos") <= d).select(*columns)
+        return F.broadcast(rows) if d <= MOST_SENT else rows
+
+    def unrated(last: Column) -> Column:
+        """Positions 1 .. last without the rated ones: a hash set drops them, in order."""
+        return F.when(last >= 1, F.array_except(F.sequence(F.lit(1).cast("long"), last), "rated"))
+
     users = main.select("userId").distinct()
     pairs = main.select("userId", "movieId")
-    depth = max(4 * want, 64)
+    depth = max(8 * k, 64)
     chosen: list[DataFrame] = []
     while True:
         d = min(depth, n_movies)
-        top = ranked.where(F.col("pos") <= d).select("movieId", "pos")
-        rated = (pairs.join(top, "movieId")
+        rated = (pairs.join(top(d, "movieId", "pos"), "movieId")
                  .groupBy("userId").agg(F.collect_list("pos").alias("rated")))
-        # the first `want` unrated positions lie within 1 .. want + |rated|, so
-        # only that range is built, and array_except drops the rated ones with
-        # a hash set (order kept): linear in the user's rated positions
-        rated_pos = F.coalesce(F.col("rated"), F.array().cast("array<long>"))
-        upper = F.least(F.lit(d).cast("long"), (F.size(rated_pos) + want).cast("long"))
-        cands = (users.join(rated, "userId", "left")
-                 .select("userId", F.slice(F.array_except(
-                     F.sequence(F.lit(1).cast("long"), upper), rated_pos),
-                     1, want).alias("cands")))
+        found = users.join(rated, "userId", "left").withColumn(
+            "rated", F.coalesce("rated", F.array().cast("array<long>")))
+        # the first k unrated positions lie within 1 .. k + |rated|
+        first = F.slice(unrated(F.least(F.lit(d).cast("long"), (F.size("rated") + k).cast("long"))), 1, k)
+        found = found.withColumn("first", first).withColumn("pos", F.array_max("first"))
+        found = persist(found.join(top(d, "pos", "reach"), "pos", "left").select(
+            "userId", "rated", "reach", (F.size("first") >= k).alias("enough")))
+        complete = F.lit(d >= n_movies) | (F.col("enough") & (F.col("reach") <= d))
+        chosen.append(found.where(complete).select("userId", unrated(F.col("reach")).alias("cands")))
         if d >= n_movies:
-            chosen.append(cands)
             break
-        cands = persist(cands)
-        chosen.append(cands.where(F.size("cands") >= want))
-        users = cands.where(F.size("cands") < want).select("userId")
-        users = persist(users)
-        if users.limit(1).count() == 0:
+        users = found.where(~complete).select("userId")
+        if users.isEmpty():
             break
         depth *= 4
 
-    cand = chosen[0]
-    for c in chosen[1:]:
-        cand = cand.unionByName(c)
-    exploded = cand.select("userId", F.explode("cands").alias("pos"))
-    picked = exploded.join(ranked.select("pos", "movieId", "genres", "year_released"), "pos")
-    pred = model.transform(picked, k=lam_index)
-    w = Window.partitionBy("userId").orderBy(F.col("pred").desc(), F.col("movieId").asc())
-    return (pred.withColumn("rank", F.row_number().over(w).cast("int"))
+    cands = chosen[0]
+    for more in chosen[1:]:
+        cands = cands.unionByName(more)
+    names = [name for name, _ in model.factors]
+    if "user" in names:
+        own = model.effect("user", lam_index).select(F.col("userId").alias("_k"), F.col("b").alias("b_user"))
+        cands = cands.join(own, cands["userId"].eqNullSafe(own["_k"]), "left").drop("_k")
+    picked = cands.withColumn("pos", F.explode("cands")).drop("cands").join(
+        top(d, "pos", "movieId", *(f"b_{name}" for name in names if name != "user")), "pos")
+    pred = F.lit(model.mu)
+    for name in names:
+        pred = pred + F.col(f"b_{name}")
+    best = Window.partitionBy("userId").orderBy(F.col("pred").desc(), F.col("movieId").asc())
+    return (picked.withColumn("pred", pred).withColumn("rank", F.row_number().over(best).cast("int"))
             .where(F.col("rank") <= k)
             .select("userId", "rank", "movieId", "pred"))
