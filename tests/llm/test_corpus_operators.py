@@ -90,6 +90,16 @@ def test_near_classes_equal_brute_force(rows):
     assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_all_texts_of_a_large_sketch_are_compared(spark, monkeypatch):
+    # each text has moved on by 30 of 400 words, so that only neighbours are near copies
+    texts = [" ".join(f"w{k}" for k in range(i * 30, i * 30 + 400)) for i in range(40)]
+    sketched = near_dedup.sketched
+    monkeypatch.setattr(near_dedup, "sketched", lambda *a: sketched(*a).withColumn("keys", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_classes(data).collect()} == {0}
+
+
 def test_rows_without_identifiers_pass_every_filter(spark):
     # invented texts of 60 words
     rng = random.Random(6)
