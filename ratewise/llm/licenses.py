@@ -8,6 +8,9 @@ hold one of the first few (prefix filter), must be long enough (length filter),
 and must still be able to reach the threshold from the first word they share
 (positional filter).  Only then are the sets compared.
 
+A statement may also wrap over several lines.  So runs of the text's words, a little
+longer than the template, are compared in the same way wherever line ends fall.
+
 The templates are a stated list and travel with the tasks.  Null and empty texts
 have no words and no labels; an empty table gives an empty result.
 """
@@ -16,9 +19,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 import pyarrow as pa
@@ -49,7 +52,8 @@ TEMPLATES = [
 THRESHOLD = 0.9
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
-          "labels string, score double, matches array<struct<line:int,label:string,share:double>>")
+          "labels string, score double, matches array<struct<line:int,label:string,share:double>>, "
+          "runs array<struct<first_word:long,label:string,share:double>>")
 
 
 def words(text: str | None) -> list[bytes]:
@@ -78,6 +82,7 @@ class TemplateIndex:
 
     templates: list[tuple[str, list[bytes]]]  # label, distinct words from rare to common
     threshold: float = THRESHOLD
+    lengths: list[int] = field(default_factory=list)  # words of each template, repeats included
 
     def __post_init__(self) -> None:
         self.least = [math.ceil(self.threshold * len(t) - 1e-9) for _, t in self.templates]
@@ -87,22 +92,44 @@ class TemplateIndex:
                 self.prefix.setdefault(word, []).append((k, position))
 
     def matches(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
+        for k, share in self.held(block):
+            yield self.templates[k][0], share
+
+    def runs(self, found: list[bytes]) -> Iterator[tuple[int, str, float]]:
+        """Place, label and share of the runs of words that match, at most one from each place on."""
+        for k, _ in self.held(set(found)):
+            label, ordered = self.templates[k]
+            wanted, inside = set(ordered), deque()
+            for at, word in enumerate(found):
+                if word not in wanted:
+                    continue
+                inside.append((at, word))
+                while at - inside[0][0] >= self.lengths[k] / self.threshold:
+                    inside.popleft()
+                if len(inside) >= self.least[k]:
+                    for _, share in (m for m in self.held({w for _, w in inside}) if m[0] == k):
+                        yield inside[0][0], label, share
+                        inside.clear()
+
+    def held(self, block: set[bytes]) -> Iterator[tuple[int, float]]:
+        """Numbers of the matching templates, with the share of their words in the block."""
         first: dict[int, int] = {}
         for word in block & self.prefix.keys():
             for k, position in self.prefix[word]:
                 first[k] = min(position, first.get(k, position))
         for k, position in sorted(first.items()):
-            label, ordered = self.templates[k]
+            ordered = self.templates[k][1]
             if len(block) < self.least[k] or len(ordered) - position < self.least[k]:
                 continue
             if (shared := len(block.intersection(ordered))) >= self.least[k]:
-                yield label, shared / len(ordered)
+                yield k, shared / len(ordered)
 
 
 def build_index(templates: list[tuple[str, str]], counts: dict[bytes, int],
                 threshold: float = THRESHOLD) -> TemplateIndex:
     return TemplateIndex([(label, sorted(set(words(t)), key=lambda w: (counts.get(w, 0), w)))
-                          for label, t in templates if words(t)], threshold)
+                          for label, t in templates if words(t)], threshold,
+                         [len(words(t)) for _, t in templates if words(t)])
 
 
 def places(all_words: list[bytes], phrase: list[bytes]) -> Iterator[int]:
@@ -121,15 +148,16 @@ def scan(text: str | None, index: TemplateIndex, phrases: list[tuple[list[bytes]
     """One text's row of RESULT."""
     found = words(text)
     base = [(at, label) for phrase, label in phrases for at in places(found, phrase)]
-    matches = []
+    matches, runs = [], []
     if not index.prefix.keys().isdisjoint(found):
         for number, line in enumerate(text.split("\n")):
             matches += [{"line": number, "label": label, "share": share}
                         for label, share in index.matches(set(words(line)))]
+        runs = [{"first_word": at, "label": label, "share": share} for at, label, share in index.runs(found)]
     named = {label for _, label in base}
     return (len(found), len(base), min(base)[0] if base else None, max(base)[0] if base else None,
-            ",".join(sorted(named)), ",".join(sorted(named | {m["label"] for m in matches})),
-            1.0 if base else max((m["share"] for m in matches), default=0.0), matches)
+            ",".join(sorted(named)), ",".join(sorted(named | {m["label"] for m in matches + runs})),
+            1.0 if base else max((m["share"] for m in matches + runs), default=0.0), matches, runs)
 
 
 def scan_licenses(rows: DataFrame, templates: list[tuple[str, str]] | None = None,
@@ -144,7 +172,7 @@ def scan_licenses(rows: DataFrame, templates: list[tuple[str, str]] | None = Non
     @F.pandas_udf(RESULT)
     def scanned(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame([scan(t, index, wanted) for t in texts], columns=[
-            "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches"])
+            "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches", "runs"])
         return out.astype({"first_word": "Int64", "last_word": "Int64"})
 
     found = rows.select(F.col(key), scanned(F.col(text).cast("string")).alias("found"))

@@ -230,6 +230,16 @@ def test_license_join_equals_comparing_all_lines(spark):
     assert (found[62]["n_base"], found[62]["first_word"], found[62]["last_word"], found[62]["base_labels"]) == (2, 2, 6, "mit")
 
 
+def test_license_statements_may_wrap():
+    index = licenses.build_index(licenses.TEMPLATES, {})
+    for label, text in [
+            ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"),
+            ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software")]:
+        assert licenses.scan("Some words.\n" + text + " provided that", index, [])[5] == label
+    apart = "Redistribution and use in source and binary forms," + " filler" * 20 + "\nwith or without modification, are permitted"
+    assert licenses.scan(apart, index, [])[5] == ""
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark, rows):
     # invented texts: "grob" and "fies" stand for insults
     rng = random.Random(4)
