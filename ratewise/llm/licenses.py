@@ -45,12 +45,18 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "Licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
+    ("cc-by-nc", "Licensed under a Creative Commons Attribution Non-Commercial 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-sa", "Licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution Share Alike 4.0 International License"),
 ]
 
 THRESHOLD = 0.9
 
+# Words that tell licenses with nearly equal statements apart: a template that has one
+# matches only where the word stands.
+TELLING = {b"noncommercial", b"sharealike", b"commercial", b"alike", b"nc", b"sa"}
+
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, matches array<struct<line:int,label:string,share:double>>, "
           "runs array<struct<first_word:long,label:string,share:double>>")
@@ -86,6 +92,7 @@ class TemplateIndex:
 
     def __post_init__(self) -> None:
         self.least = [math.ceil(self.threshold * len(t) - 1e-9) for _, t in self.templates]
+        self.telling = [TELLING.intersection(t) for _, t in self.templates]
         self.prefix: dict[bytes, list[tuple[int, int]]] = {}
         for k, (_, ordered) in enumerate(self.templates):
             for position, word in enumerate(ordered[: len(ordered) - self.least[k] + 1]):
@@ -121,7 +128,7 @@ class TemplateIndex:
             ordered = self.templates[k][1]
             if len(block) < self.least[k] or len(ordered) - position < self.least[k]:
                 continue
-            if (shared := len(block.intersection(ordered))) >= self.least[k]:
+            if (shared := len(block.intersection(ordered))) >= self.least[k] and self.telling[k] <= block:
                 yield k, shared / len(ordered)
 
 

@@ -225,7 +225,8 @@ def test_license_join_equals_comparing_all_lines(spark):
     found = {r["doc_id"]: r for r in licenses.scan_licenses(data, threshold=0.6).collect()}
     for i, text in enumerate(texts):
         expected = [(n, label) for n, line in enumerate((text or "").split("\n")) for label, t in licenses.TEMPLATES
-                    if len(set(licenses.words(t)) & set(licenses.words(line))) >= 0.6 * len(set(licenses.words(t))) - 1e-9]
+                    if len(set(licenses.words(t)) & set(licenses.words(line))) >= 0.6 * len(set(licenses.words(t))) - 1e-9
+                    and licenses.TELLING & set(licenses.words(t)) <= set(licenses.words(line))]
         assert sorted((m["line"], m["label"]) for m in found[i]["matches"]) == sorted(expected)
     assert (found[62]["n_base"], found[62]["first_word"], found[62]["last_word"], found[62]["base_labels"]) == (2, 2, 6, "mit")
 
@@ -240,6 +241,16 @@ def test_license_statements_may_wrap():
     assert licenses.scan(apart, index, [])[5] == ""
 
 
+def test_creative_commons_forms_stay_apart():
+    index = licenses.build_index(licenses.TEMPLATES, {})
+    long = "Licensed under a Creative Commons Attribution{} 4.0 International License"
+    for text, labels in [(long.format(" NonCommercial"), "cc-by-nc"), (long.format(" ShareAlike"), "cc-by-sa"),
+                         (long.format(""), ""),
+                         (long.format(" Non-Commercial"), "cc-by-nc"), (long.format(" Share Alike"), "cc-by-sa"), ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
+                         ("Licensed under CC BY-SA 4.0", "cc-by-sa"), ("Licensed under CC BY 4.0", "")]:
+        assert licenses.scan(text, index, [])[5] == labels
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark, rows):
     # invented texts: "grob" and "fies" stand for insults
     rng = random.Random(4)
