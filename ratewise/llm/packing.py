@@ -1,7 +1,7 @@
 """Packing documents into training sequences with a controlled mixture.
 
 Every source is a queue of shuffled documents.  Deficit round-robin serves them
-window by window: in each window a source's credit grows by its share of the
+window by window, each as long as a sequence: in each window a source's credit grows by its share of the
 window's tokens, and it sends whole documents while its credit covers them; what
 is left carries over to the next window.  A document therefore leaves in the
 first window whose accumulated credit reaches the document's end in its queue,
@@ -27,8 +27,8 @@ from .common import add_starts, documents, group_key, leading_bits, stored
 from .tokens import encoder
 
 SEQUENCE_TOKENS = 4096
-WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
-WINDOWS_PER_SLICE = 64
+WINDOW_TOKENS = SEQUENCE_TOKENS
+WINDOWS_PER_SLICE = 4096
 
 
 def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text",
@@ -63,9 +63,9 @@ def plan(queue: DataFrame, targets: dict[str, float] | None = None) -> DataFrame
     sizes = {r["source"]: r["n"] for r in queue.groupBy("source").agg(F.sum("tokens").alias("n")).collect()}
     shares = {s: (targets or sizes).get(s, 0) for s in sizes}
     total = sum(shares.values())
-    # a source without a target is served as if it had one token of every window
+    # a source without a target is served as if it had one token of every 64 windows
     credit = spark.createDataFrame(
-        [(s, max(1.0, WINDOW_TOKENS * n / total if total else 1.0)) for s, n in shares.items()],
+        [(s, max(1 / 64, WINDOW_TOKENS * n / total if total else 1.0)) for s, n in shares.items()],
         "source string, credit double")
     queued = add_starts(queue.withColumn("spot", F.xxhash64(F.lit("pack"), "id")), "source",
                         leading_bits("spot"), ["spot", "id", "row"], "tokens", "at")

@@ -150,6 +150,13 @@ def test_packing_holds_every_token_once(rows):
     assert ids == {i: 2 * (len(tokens.encoder().encode(t)) // 4 + 1) for i, t, *_ in odd_rows()}
 
 
+def test_single_sequences_hold_the_mixture(spark):
+    queue = [(i, i, "0a" if i % 4 else "0b", 64) for i in range(1280)]  # 20 sequences, a quarter from b
+    data = common.stored(spark.createDataFrame(queue, "row long, id long, source string, tokens long"), "test-queue")
+    held = Counter(r["position"] // packing.SEQUENCE_TOKENS for r in packing.plan(data).collect() if r["row"] % 4 == 0)
+    assert [held[k] for k in range(20)] == [16] * 20
+
+
 def test_words_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
