@@ -59,13 +59,13 @@ def calendar_year(epoch_seconds="timestamp") -> Column:
     The calendar repeats every 400 years (146,097 days), so any BIGINT has a year;
     it is NULL only where the year itself exceeds an INT.
     """
-    day = _floor_divide(col_or_name(epoch_seconds).cast("long"), 86400)
-    cycle = _floor_divide(day, 146097)
+    day = floor_divide(col_or_name(epoch_seconds).cast("long"), 86400)
+    cycle = floor_divide(day, 146097)
     in_cycle = F.year(F.date_from_unix_date((day - cycle * 146097).cast("int")))
     return (in_cycle + cycle * 400).try_cast("int")
 
 
-def _floor_divide(value: Column, by: int) -> Column:
+def floor_divide(value: Column, by: int) -> Column:
     """Exact floor(value / by) of a BIGINT, without a detour through doubles."""
     whole = F.call_function("div", value, F.lit(by).cast("long"))
     return whole - F.when(value % by < 0, 1).otherwise(0)

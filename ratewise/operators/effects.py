@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 DEFAULT_FACTORS = (("movie", "movieId"), ("user", "userId"),
                    ("genres", "genres"), ("year", "year_released"))
 # Factors fitted on the bounded cell table rather than by row joins.
-CELL_FACTORS = ("genres", "year", "rated_year")
+CELL_FACTORS = ("genres", "year", "rated_year", "movie_age")
 
 # Effect tables of up to this many bytes are sent to every executor for scoring.
 MOST_SENT = 64 << 20

@@ -47,15 +47,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
     ordered = persist(ordered) if persist else ordered.checkpoint(eager=True)
-    # one small row per partition: its row count
-    counts = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())
-    offsets, running = {}, 0
-    for part, c in counts:
-        offsets[part] = running
-        running += c
-    if not offsets:
-        return ordered.drop("_part", "_mono").withColumn(pos_col, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    # one small row per partition: the rows of all earlier ones
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (ordered.withColumn(pos_col, (offset_map[F.col("_part")] + local + 1).cast("long"))
-            .drop("_part", "_mono"))
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(pos_col, (F.col("_before") + local + 1).cast("long"))
+            .drop("_part", "_mono", "_before"))

@@ -23,15 +23,16 @@ def pivot_cells(main: DataFrame, top_movies: DataFrame, raw_titles: DataFrame,
     """(userId, movieId, raw_title, rating) for listed users x top movies.
 
     Only users with at least one rating of a top movie appear; missing cells
-    carry a NULL rating.  A movie without a title is named by its movieId.
+    carry a NULL rating.  Movies that are not in the catalogue have a NULL title.
     """
     movies = top_movies.select("movieId").join(raw_titles.select("movieId", "raw_title"),
                                                "movieId", "left")
     movie_rows = movies.collect()  # a top-k list: bounded by k plus ties
-    titles = [str(r["movieId"]) if r["raw_title"] is None else r["raw_title"] for r in movie_rows]
-    if len(set(titles)) != len(titles):
+    titles = [r["raw_title"] for r in movie_rows]
+    known = [t for t in titles if t is not None]
+    if len(set(known)) != len(known):
         raise PivotConflict("two distinct top movies share the title column "
-                            + repr(sorted(t for t in titles if titles.count(t) > 1)[:1]))
+                            + repr(sorted(t for t in known if known.count(t) > 1)[:1]))
     ids = [r["movieId"] for r in movie_rows]
     user_list = [int(u) for u in users]
     rated = (main.where(F.col("userId").isin(user_list) & F.col("movieId").isin(ids))
@@ -41,16 +42,28 @@ def pivot_cells(main: DataFrame, top_movies: DataFrame, raw_titles: DataFrame,
         raise PivotConflict("a user has two ratings for one movie")
     active = rated.select("userId").distinct()
     grid = active.select("userId", F.inline(F.array(*[
-        F.struct(F.lit(m).cast("long").alias("movieId"), F.lit(t).alias("raw_title"))
+        F.struct(F.lit(m).cast("long").alias("movieId"), F.lit(t).cast("string").alias("raw_title"))
         for m, t in zip(ids, titles)])))
     return (grid.join(rated.select("userId", "movieId", "rating"), ["userId", "movieId"], "left")
             .select("userId", "movieId", "raw_title", "rating"))
 
 
 def pivot_wide(cells: DataFrame) -> DataFrame:
-    """One row per user and one column per title (the cells laid out wide)."""
-    titles = sorted(r["raw_title"] for r in cells.select("raw_title").distinct().collect())
-    return cells.groupBy("userId").pivot("raw_title", titles).agg(F.first("rating"))
+    """One row per user and one column per title (the cells laid out wide).
+
+    The column of a movie without a title is named by its movieId, in brackets if a
+    title reads the same.
+    """
+    titles = {r["movieId"]: r["raw_title"] for r in cells.select("movieId", "raw_title").distinct().collect()}
+
+    def name(movie: int) -> str:
+        if titles[movie] is not None:
+            return titles[movie]
+        return f"({movie})" if str(movie) in titles.values() else str(movie)
+
+    movies = sorted(titles, key=name)
+    wide = cells.groupBy("userId").pivot("movieId", movies).agg(F.first("rating"))
+    return wide.toDF("userId", *map(name, movies))
 
 
 def incidence_grid(main: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

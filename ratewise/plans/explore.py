@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import histogram as H
 from ..operators import profiling as P
-from ..operators import reshape, smoothing
+from ..operators import activity, reshape, smoothing
 from ..operators.ranking import first_k, top_k_with_ties
 from . import reference_sql as R
 from .context import TABLE_COLUMNS, pipeline_for
@@ -149,6 +149,13 @@ def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.spline_smooth(points, "rate", "rating")
 
 
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different users per day, month and year, as rolling numbers from one stored summary a day."""
+    p = pipeline_for(spark, data_dir)
+    return activity.active_users(p.store.materialise(
+        "daily_users", p.fingerprint("ratings"), lambda: activity.daily_summaries(p.ratings())))
+
+
 def user_movie_pivot(spark: SparkSession, data_dir: str, users: Sequence[int] = PIVOT_USERS,
                      k: int = TOP_MOVIES_K) -> DataFrame:
     """Cells of listed users x top movies; the wide layout is written as a table."""

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import calendar_year
-from ..operators import cleaning, effects, factorise, recommend
+from ..operators import cleaning, effects, factorise, intervals, recommend
 from ..operators.effects import rmse_expr
 from ..operators.histogram import histogram
 from ..operators.profiling import movie_profile as _movie_profile
 from ..operators.profiling import user_profile as _user_profile
+from ..sources import tables
 from . import reference_sql as R
 from .context import pipeline_for
 from .explore import _histogram_sql, ratings_per_year
@@ -236,11 +237,49 @@ def rated_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_matrix_factorisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of the tuned four-effect model with and without ALS residual factors."""
+    """Predictions for a fifth of the panel's ratings, without (``base``) and with (``pred``) shared tastes.
+
+    The panel's members rate enough movies to learn tastes from; the rating log's users
+    mostly do not.
+    """
     p = pipeline_for(spark, data_dir)
-    model = p.sweep_model
-    k = model.lambdas.index(p.best_lambdas[4][0])
-    return factorise.residual_factorisation(p.train(), p.test(), model, lam_index=k)
+    key = p.fingerprint("panel_ratings", "movies")
+
+    def build() -> DataFrame:
+        panel = cleaning.clean_ratings(tables.read_panel_ratings(spark, data_dir))
+        table = p.store.materialise("panel_table", key, lambda: cleaning.build_rating_table(panel, p.clean_movies()))
+        return factorise.tuned_predictions(table, p._persist("panel", key))
+
+    return p.store.materialise("panel_predictions", key, build)
+
+
+def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each leaderboard model is than each earlier one on test, with a 95% interval."""
+    p = pipeline_for(spark, data_dir)
+    model, best = p.sweep_model, p.best_lambdas
+    settings = [(1, 0.0), (2, 0.0), *((f, best[f][0]) for f in (1, 2, 3, 4))]
+    predictions = [F.lit(model.mu), *(model.prediction(f, model.lambdas.index(lam)) for f, lam in settings)]
+    return intervals.gain_intervals(model.attach(p.test()), [F.col("rating") - x for x in predictions],
+                                    ["userId", "movieId"])
+
+
+def movie_age_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of a movie's age when it was rated, and the test error at each age without and with it."""
+    p = pipeline_for(spark, data_dir)
+    lam = p.best_lambdas[4][0]
+    age = (calendar_year("timestamp").cast("long") - F.col("year_released")).alias("age")
+    train, test = p.train().select("*", age), p.test().select("*", age)
+    key = [p.fingerprint("ratings", "movies"), lam]
+    model = effects.fit_effects(train, [lam], factors=[*effects.DEFAULT_FACTORS, ("movie_age", "age")],
+                                persist=p._persist("movie_age", key))
+    four, five = (F.col("rating") - model.prediction(n, 0) for n in (4, 5))
+    judged = model.attach(test).groupBy(F.col("age").alias("tested")).agg(
+        F.count("*").alias("n_test"), F.sqrt(F.avg(four * four)).alias("rmse_before"),
+        F.sqrt(F.avg(five * five)).alias("rmse_after"))
+    fitted = model.effect("movie_age").withColumnRenamed("n", "n_train")
+    both = fitted.join(judged, fitted["age"].eqNullSafe(judged["tested"]), "full")
+    return both.select(F.coalesce("age", "tested").alias("age"), F.coalesce("n_train", F.lit(0)).alias("n_train"),
+                       F.coalesce("n_test", F.lit(0)).alias("n_test"), "b", "rmse_before", "rmse_after")
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,6 +429,26 @@ RATED_YEAR_EFFECTS_SQL = _SWEEP + _RATED_YEAR + f"""
 SELECT year_rated, n, b_r FROM br
 UNION ALL SELECT NULL, count(*), {R.rmse_sql('p5')} FROM t5"""
 
+MOVIE_AGE_EFFECTS_SQL = _SWEEP + """,
+lam4 AS (SELECT lam FROM best WHERE n_factors = 4),
+trained AS (
+  SELECT CAST(year(make_timestamp(f."timestamp" * 1000000)) AS BIGINT) - f.year_released AS age,
+         f.rating - m.mu - bi.b_i - bu.b_u - bg.b_g - yr.b_y AS r
+  FROM train f, sw_mu m
+  JOIN sw_bi bi ON bi.movieId = f.movieId AND bi.lam = (SELECT lam FROM lam4)
+  JOIN sw_bu bu ON bu.userId = f.userId AND bu.lam = bi.lam
+  JOIN sw_bg bg ON bg.genres IS NOT DISTINCT FROM f.genres AND bg.lam = bi.lam
+  JOIN sw_by yr ON yr.year_released IS NOT DISTINCT FROM f.year_released AND yr.lam = bi.lam),
+aged AS (SELECT age, count(*) AS n, sum(r) / (count(*) + (SELECT lam FROM lam4)) AS b FROM trained GROUP BY age),
+tested AS (
+  SELECT CAST(year(make_timestamp(t."timestamp" * 1000000)) AS BIGINT) - t.year_released AS age, s.rating - s.p4 AS r
+  FROM test t JOIN sw_scored s ON s.userId = t.userId AND s.movieId = t.movieId AND s.lam = (SELECT lam FROM lam4)),
+judged AS (
+  SELECT t.age, count(*) AS n, sqrt(avg(r * r)) AS rmse_before, sqrt(avg((r - b) * (r - b))) AS rmse_after
+  FROM tested t LEFT JOIN aged a ON a.age IS NOT DISTINCT FROM t.age GROUP BY t.age)
+SELECT coalesce(a.age, j.age) AS age, coalesce(a.n, 0) AS n_train, coalesce(j.n, 0) AS n_test, b, rmse_before, rmse_after
+FROM aged a FULL JOIN judged j ON a.age IS NOT DISTINCT FROM j.age"""
+
 RECOMMEND_TOP_MOVIES_SQL = _FINAL + """,
 mv AS (SELECT movieId, min(genres) AS genres, min(year_released) AS year_released
        FROM main GROUP BY movieId),

@@ -105,7 +105,7 @@ PIPELINE_CTES = ",".join([CLEAN_RATINGS_CTE, CLEAN_MOVIES_CTE, RATING_TABLE_CTE,
                           OUTER_SPLIT_CTES, INNER_SPLIT_CTES])
 
 
-def _effects_ctes(prefix: str, fit: str, lambdas: str) -> str:
+def effects_ctes(prefix: str, fit: str, lambdas: str) -> str:
     """Sequential regularised effects on table ``fit`` for each penalty in ``lambdas``.
 
     ``lambdas`` is a CTE with one column ``lam``.  NULL keys form a group and
@@ -138,7 +138,7 @@ def _effects_ctes(prefix: str, fit: str, lambdas: str) -> str:
   GROUP BY bi.lam, f.year_released)"""
 
 
-def _scored_cte(prefix: str, rows: str, lambdas: str, name: str) -> str:
+def scored_cte(prefix: str, rows: str, lambdas: str, name: str) -> str:
     """``rows`` x penalties with the four cumulative predictions p1..p4."""
     return f"""
 {name} AS (
@@ -162,7 +162,7 @@ def _rmse(pred: str) -> str:
 
 SWEEP_CTES = """
 grid AS (SELECT CAST(i AS DOUBLE) * 0.25 AS lam FROM range(0, 41) t(i))""" + "," + \
-    _effects_ctes("sw", "train", "grid") + "," + _scored_cte("sw", "test", "grid", "sw_scored") + f""",
+    effects_ctes("sw", "train", "grid") + "," + scored_cte("sw", "test", "grid", "sw_scored") + f""",
 sweep AS (
   SELECT 1 AS n_factors, lam, {_rmse('p1')} AS rmse FROM sw_scored GROUP BY lam
   UNION ALL SELECT 2, lam, {_rmse('p2')} FROM sw_scored GROUP BY lam
@@ -177,8 +177,8 @@ best AS (
 final_lambda AS (SELECT lam FROM best WHERE n_factors = 4)"""
 
 # The four-factor model refitted on main at the tuned penalty, and validation scored.
-FINAL_CTES = SWEEP_CTES + "," + _effects_ctes("fin", "main", "final_lambda") + "," + \
-    _scored_cte("fin", "validation", "final_lambda", "fin_scored")
+FINAL_CTES = SWEEP_CTES + "," + effects_ctes("fin", "main", "final_lambda") + "," + \
+    scored_cte("fin", "validation", "final_lambda", "fin_scored")
 
 
 def with_ctes(*ctes: str) -> str:

@@ -8,10 +8,9 @@ committed are not read again and no row is written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ..sources.tables import table_path
-from ..store import digest, is_folder, path_exists
+from ..store import digest, is_folder
 from ..streaming import ingest
 from .context import pipeline_for
 from .prepare import INGEST_RATING_LINES_SQL
@@ -41,14 +40,8 @@ def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting stream over everything available and return current counts."""
-    folder, files, out = _source(spark, data_dir, "movie_rating_counts")
-    changes = ingest.run_count_stream(spark, folder, files, out)
-    if not path_exists(spark, changes):
-        schema = T.StructType([T.StructField("movieId", T.LongType()),
-                               T.StructField("n", T.LongType()),
-                               T.StructField("mean_rating", T.DoubleType())])
-        return spark.createDataFrame([], schema)
-    return ingest.read_counts(spark, changes)
+    folder, files, out = _source(spark, data_dir, "running_counts")
+    return ingest.read_counts(spark, ingest.run_count_stream(spark, folder, files, out))
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -35,6 +35,11 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, "ratings"))
 
 
+def read_panel_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of a panel whose members rate many movies each."""
+    return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, "panel_ratings"))
+
+
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MOVIES_SCHEMA).parquet(table_path(data_dir, "movies"))
 

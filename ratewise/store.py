@@ -22,11 +22,11 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .session import work_root
 
 
-
 def _source_digest() -> str:
     """Digest of the package's source: any code change gives new table folders."""
     root = Path(__file__).resolve().parent
@@ -59,19 +59,59 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> list:
-    """Size and modification time of a file or folder (summed over its files)."""
+    """Size and modification time of a file; of a folder, its files' number, total size and newest time."""
     try:
         fs, p = _hadoop_path(spark, path)
         if not fs.exists(p):
             return [path, None]
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        return [str(fs.makeQualified(p).toString()), int(summary.getLength()),
-                int(status.getModificationTime())]
+        status, name = fs.getFileStatus(p), str(fs.makeQualified(p).toString())
+        if status.isFile():
+            return [name, int(status.getLen()), int(status.getModificationTime())]
+        # only the listing is read, not the files
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return [name, *map(str, files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())]
     except Exception:  # no JVM gateway (e.g. a remote session): path only
         return [path, None]
 
 
+class Conflict(RuntimeError):
+    """Another job wrote the next version since this one looked."""
+
+
+class VersionLog:
+    """Numbered entries in a folder, each a small JSON file; the newest one counts.
+
+    Creating an entry's file fails if it exists, so of two jobs that write the same
+    number one is told so, and nothing is overwritten.  What an entry refers to is
+    complete before the entry is written: readers never see half of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        fs, home = _hadoop_path(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(home)] if fs.exists(home) else []
+        return sorted(int(n.removeprefix("version-")) for n in names if n.startswith("version-"))
+
+    def newest(self) -> tuple[int, dict] | None:
+        for version in reversed(self.versions()):
+            line = self.spark.read.text(f"{self.path}/version-{version:09d}").first()
+            if line:  # a job that was stopped while writing leaves an empty file
+                return version, json.loads(line[0])
+        return None
+
+    def append(self, entry: dict, version: int) -> None:
+        fs, place = _hadoop_path(self.spark, f"{self.path}/version-{version:09d}")
+        fs.mkdirs(place.getParent())
+        if fs.exists(place):
+            raise Conflict(f"version {version} of {self.path} exists")
+        file = fs.create(place, False)  # fails if the file appeared meanwhile
+        file.write(json.dumps(entry).encode())
+        file.close()
+
+
 def digest(obj) -> str:
     return hashlib.sha256(json.dumps(obj, sort_keys=True, default=str).encode()).hexdigest()[:20]
 

@@ -9,20 +9,29 @@ from the last committed batch.
   commits each batch exactly once through its metadata log; readers of the sink
   folder see only committed files.  Two queries share the source, one per sink.
 * Counts keep running (count, sum) per movie in the state store and emit the
-  changed movies of each batch (update mode).  ``foreachBatch`` appends them
-  tagged with the batch id; a batch replayed after a failure appends identical
-  rows with the same id, so readers take, per movie, the row of the highest
-  batch id and duplicates are harmless.
+  changed movies of each batch (update mode).  ``foreachBatch`` appends them to a
+  folder of the batch's own; a batch replayed after a failure appends identical
+  rows, so readers take, per movie, the row of the latest batch and duplicates are
+  harmless.  Every ``BATCHES_PER_SNAPSHOT`` batches the current counts are written as a
+  snapshot: readers take the newest one and the few batches after it, so their
+  work grows with the number of movies, not with the life of the stream.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_valid_rating
 from ..sources.lines import RATING_COLUMNS, rejected_rows, tag_rating_lines, valid_rows
 from ..sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
+from ..store import VersionLog, _hadoop_path
+
+BATCHES_PER_SNAPSHOT = 16
+
+COUNTS_SCHEMA = "movieId long, n long, total double"
 
 
 def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -69,11 +78,12 @@ def run_count_stream(spark: SparkSession, folder: str, file_glob: str, out_dir:
     counted = (parsed.where(is_valid_rating("rating"))
                .groupBy("movieId")
                .agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
-    changes_dir = f"{out_dir}/changes"
+    changes_dir = f"{out_dir}/batches"
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-             .write.mode("append").parquet(changes_dir)
+        batch.write.mode("append").parquet(f"{changes_dir}/{batch_id:09d}")
+        if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
+            write_snapshot(batch.sparkSession, changes_dir, batch_id)
 
     writer = (counted.writeStream.outputMode("update")
               .option("checkpointLocation", f"{out_dir}/_progress/counts")
@@ -85,12 +95,33 @@ def run_count_stream(spark: SparkSession, folder: str, file_glob: str, out_dir:
     return changes_dir
 
 
-def read_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Current (movieId, n, mean_rating): each movie's row from its latest batch."""
-    changes = spark.read.parquet(changes_dir)
-    # a movie has one row per batch id (a replayed batch repeats it exactly), so
-    # the two max_by picks come from the same row; fixed-width buffers keep this
-    # a hash aggregate
-    latest = changes.groupBy("movieId").agg(
+def write_snapshot(spark: SparkSession, changes_dir: str, batch_id: int) -> None:
+    """Store the counts after batch ``batch_id``, unless a replay of that batch finds them stored."""
+    log = VersionLog(spark, f"{changes_dir}-snapshots")
+    if batch_id not in log.versions():
+        folder = f"{changes_dir}-snapshots/counts-{uuid.uuid4().hex}"
+        latest_counts(spark, changes_dir).write.parquet(folder)
+        log.append({"folder": folder}, batch_id)
+
+
+def latest_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """(movieId, n, total): each movie's row from its latest batch."""
+    fs, home = _hadoop_path(spark, changes_dir)
+    batches = sorted(s.getPath().getName() for s in fs.listStatus(home)) if fs.exists(home) else []
+    newest = VersionLog(spark, f"{changes_dir}-snapshots").newest()
+    parts = [(-1, newest[1]["folder"])] if newest else []
+    parts += [(int(b), f"{changes_dir}/{b}") for b in batches if newest is None or int(b) > newest[0]]
+    changes = spark.createDataFrame([], f"{COUNTS_SCHEMA}, batch_id long")
+    for batch_id, path in parts:
+        changes = changes.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(path)
+                                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    # a movie has one row per batch (a replayed batch repeats it exactly), so the two
+    # max_by picks come from the same row; fixed-width buffers keep this a hash aggregate
+    return changes.groupBy("movieId").agg(
         F.max_by("n", "batch_id").alias("n"), F.max_by("total", "batch_id").alias("total"))
-    return latest.select("movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
+
+
+def read_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Current (movieId, n, mean_rating)."""
+    return latest_counts(spark, changes_dir).select(
+        "movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
