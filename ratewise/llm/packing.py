@@ -1,13 +1,14 @@
 """Packing documents into training sequences with a controlled mixture.
 
-Every source is a queue of shuffled documents.  Deficit round-robin serves them
-window by window, each as long as a sequence: in each window a source's credit grows by its share of the
-window's tokens, and it sends whole documents while its credit covers them; what
-is left carries over to the next window.  A document therefore leaves in the
-first window whose accumulated credit reaches the document's end in its queue,
-which is a division once the queue is summed up, so credit carries across
-windows and partitions without any task seeing a whole queue.  The windows are
-laid end to end and cut into sequences, so only the last sequence is padded.
+Every source is a queue of shuffled documents, cut into blocks of as many tokens as
+the source may send per window, and ``LEAST_PIECE`` at least.  Deficit round-robin
+serves the queues window by window, each as long as a sequence: in each window a source's
+credit grows by its share of the window's tokens, and it sends blocks while its credit
+covers them; what is left carries over to the next window.  A block therefore leaves in
+the first window whose accumulated credit reaches the block's end in its queue, which is
+a division once the queue is summed up, so credit carries across windows and partitions
+without any task seeing a whole queue.  The windows are laid end to end and cut into
+sequences, so only the last sequence is padded.
 
 Defined cases: null and empty texts hold the end token alone; a null source is a
 source of its own; repeated rows are packed as separate documents; an empty table
@@ -17,6 +18,7 @@ gives no pieces.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,7 +30,10 @@ from .tokens import encoder
 
 SEQUENCE_TOKENS = 4096
 WINDOW_TOKENS = SEQUENCE_TOKENS
-WINDOWS_PER_SLICE = 4096
+WINDOWS_PER_SLICE = 1024
+
+# Documents are cut into pieces of about this many tokens, or more, to keep the proportions.
+LEAST_PIECE = 256
 
 
 def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text",
@@ -42,7 +47,7 @@ def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text"
         words, row = encoder(vocabulary), TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [words.encode(t) + end for t in part.column("text").to_pylist()]
+                ids = [i + end for i in words.encode_all(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range(row, row + len(ids)), pa.int64()), part.column("id"),
                     part.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -54,7 +59,7 @@ def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text"
 
 
 def plan(queue: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """Adds ``position``, the place of each document's first token among all tokens.
+    """row, start, length, position: pieces of documents, and where they stand among all tokens.
 
     ``queue`` has row, id, source and tokens.  ``targets`` are the sources' shares of
     every window; by default their shares of all tokens, so all queues end together.
@@ -64,16 +69,20 @@ def plan(queue: DataFrame, targets: dict[str, float] | None = None) -> DataFrame
     shares = {s: (targets or sizes).get(s, 0) for s in sizes}
     total = sum(shares.values())
     # a source without a target is served as if it had one token of every 64 windows
-    credit = spark.createDataFrame(
-        [(s, max(1 / 64, WINDOW_TOKENS * n / total if total else 1.0)) for s, n in shares.items()],
-        "source string, credit double")
+    credits = {s: max(1 / 64, WINDOW_TOKENS * n / total if total else 1.0) for s, n in shares.items()}
+    served = spark.createDataFrame([(s, c, max(LEAST_PIECE, ceil(c))) for s, c in credits.items()],
+                                   "source string, credit double, block long")
     queued = add_starts(queue.withColumn("spot", F.xxhash64(F.lit("pack"), "id")), "source",
-                        leading_bits("spot"), ["spot", "id", "row"], "tokens", "at")
-    served = stored(queued.join(credit, "source").select(
-        "row", "source", "tokens", "at", F.lit(0).alias("line"),
-        F.floor((F.col("at") + F.col("tokens") - 1) / F.col("credit")).alias("window")), "served")
-    return add_starts(served, "line", F.expr(f"window div {WINDOWS_PER_SLICE}"),
-                      ["window", "source", "at"], "tokens", "position").select("row", "position")
+                        leading_bits("spot"), ["spot", "id", "row"], "tokens", "at").join(served, "source")
+    cut = queued.withColumn("n", F.explode(F.expr("sequence(at div block, (at + tokens - 1) div block)")))
+    first = F.greatest("at", F.col("n") * F.col("block"))
+    end = F.least(F.col("at") + F.col("tokens"), (F.col("n") + 1) * F.col("block"))
+    pieces = stored(cut.select(
+        "row", "source", F.lit(0).alias("line"), first.alias("at"), (first - F.col("at")).alias("start"),
+        (end - first).alias("length"),
+        F.floor(((F.col("n") + 1) * F.col("block") - 1) / F.col("credit")).alias("window")), "pieces")
+    return add_starts(pieces, "line", F.expr(f"window div {WINDOWS_PER_SLICE}"),
+                      ["window", "source", "at"], "length", "position").select("row", "start", "length", "position")
 
 
 def pack(encoded: DataFrame, targets: dict[str, float] | None = None,
@@ -84,29 +93,33 @@ def pack(encoded: DataFrame, targets: dict[str, float] | None = None,
     offset 0 without gaps.
     """
     placed = encoded.join(plan(encoded.drop("ids"), targets), "row")
-    end = F.col("position") + F.col("tokens")
+    end = F.col("position") + F.col("length")
 
     def piece(sequence):
         first = F.greatest(F.col("position"), sequence * length)
         size = F.least(end, (sequence + 1) * length) - first
-        start = first - F.col("position")
+        start = F.col("start") + first - F.col("position")
         return F.struct(start.alias("start"), size.alias("length"), sequence.alias("sequence_id"),
                         (first - sequence * length).alias("offset"),
                         F.substring("ids", (start * 4 + 1).cast("int"), (size * 4).cast("int")).alias("ids"))
 
     pieces = F.transform(F.sequence(F.expr(f"position div {length}"),
-                                    F.expr(f"(position + tokens - 1) div {length}")), piece)
+                                    F.expr(f"(position + length - 1) div {length}")), piece)
     return placed.select("id", "tokens", F.inline(pieces))
 
 
 def pack_documents(rows: DataFrame) -> DataFrame:
-    """Tokenise the documents, end each with id 2, and pack them; ids as their checksum."""
+    """Tokenise the documents, end each with id 2, and pack them.
+
+    One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and ids (32-bit,
+    little-endian).  A sequence's rows in order of ``offset`` are what a model is trained on.
+    """
     encoded = stored(encode(rows, end_id=2), "token-ids")
-    return pack(encoded).select(
-        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
-        F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
+    return pack(encoded).select(F.col("id").alias("doc_id"), "start", "length",
+                                F.col("tokens").alias("doc_tokens"), "sequence_id", "offset", "ids")
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of at most 4096 tokens, one row per piece."""
-    return pack_documents(documents(spark, data_dir))
+    """All documents in sequences of at most 4096 tokens, one row per piece; ids as their checksum."""
+    return pack_documents(documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -47,29 +47,37 @@ def grown(tree: Tree, weight: float = 1.0) -> Tree:
 
 def place(key: Column, tree: Tree) -> Column:
     """The shard (int) that ``key`` descends to; null if no shard has a weight."""
+    # regions and racks are known by their path, as racks of two regions may share a name
     children: dict[str, list[dict]] = {ROOT: []}
+
+    def add(parent: str, name: str, path: str, weight: float) -> None:
+        if weight > 0:
+            children[parent].append({"name": name, "path": path, "weight": float(weight)})
+
+    def held(path: str) -> float:
+        return sum(c["weight"] for c in children[path])
+
     for region, racks in tree.items():
-        children[region] = []
+        region_path = f"{ROOT}/{region}"
+        children[region_path] = []
         for rack, shards in racks.items():
-            children[rack] = [{"name": str(s), "weight": float(w)}
-                              for s, w in shards.items() if w > 0]
-            weight = sum(c["weight"] for c in children[rack])
-            if weight:
-                children[region].append({"name": rack, "weight": weight})
-        weight = sum(c["weight"] for c in children[region])
-        if weight:
-            children[ROOT].append({"name": region, "weight": weight})
+            path = f"{region_path}/{rack}"
+            children[path] = []
+            for shard, weight in shards.items():
+                add(path, str(shard), str(shard), weight)
+            add(region_path, rack, path, held(path))
+        add(ROOT, region, region_path, held(region_path))
     nodes = F.from_json(F.lit(json.dumps(children)),
-                        "map<string,array<struct<name:string,weight:double>>>")
+                        "map<string,array<struct<name:string,path:string,weight:double>>>")
 
     def draw(child: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11)
         u = (bits + F.lit(0.5)) / F.lit(2.0 ** 53)
-        return F.struct((-F.log(u) / child["weight"]).alias("draw"), child["name"].alias("name"))
+        return F.struct((-F.log(u) / child["weight"]).alias("draw"), child["path"].alias("path"))
 
     at: Column = F.lit(ROOT)
     for _ in range(LEVELS):
-        at = F.array_min(F.transform(F.element_at(nodes, at), draw))["name"]
+        at = F.array_min(F.transform(F.element_at(nodes, at), draw))["path"]
     return at.cast("int")
 
 

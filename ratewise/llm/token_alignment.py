@@ -195,7 +195,8 @@ def link_counts(texts: DataFrame) -> DataFrame:
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's alignment in numbers, with how usual its links are in all documents."""
     texts = stored(aligned(documents(spark, data_dir)), "alignments")
-    usual = texts.select("row", F.inline("links")).join(link_counts(texts), "pair").groupBy("row").agg(
+    # joined by a shuffle at any size: the table of links grows with the corpus
+    usual = texts.select("row", F.inline("links")).join(link_counts(texts).hint("merge"), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
         F.sum(F.col("n") * F.col("count")).alias("count_sum"))
     return texts.drop("links").join(usual, "row", "left").select(

@@ -89,8 +89,8 @@ def write_documents(rows: DataFrame, folder: str, end_id: int, key: str = "doc_i
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(f"{base}/{name}", compression=None)
             index = []
-            for value in batch.column("text"):
-                ids = words.encode(value.as_py()) + end
+            for ids in (i + end for part in range(0, batch.num_rows, 500)
+                        for i in words.encode_all(batch.column("text").slice(part, 500).to_pylist())):
                 index.append((len(frames), len(frame), len(ids) // 4, before))
                 before += len(ids) // 4
                 frame += ids

@@ -2,7 +2,8 @@
 
 The tokenizers this supports never join text across blanks, so a text's ids are
 its words' ids end to end.  Most words of a corpus repeat; each worker process
-encodes a word once and keeps its ids.
+encodes a word once and keeps its ids.  What a batch of texts brings in new words is
+encoded in one call.
 """
 
 from __future__ import annotations
@@ -20,34 +21,54 @@ CACHED_LENGTH = 48
 # str.split() also cuts at these, which tokenizers treat as symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+# Marks that are tokens of their own after a run of letters.
+MARKS = ".,;:!?*#$%&|()\"-"
+
 
 class Encoder(dict):
     """Maps a word to its ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
 
-    def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def learn(self, words: set[str]) -> None:
+        """Add new words; their letters and marks are encoded apart, and letters in lower case."""
+        parts = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha():
+                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters):]
+            else:
+                parts[word] = word, ""
+        new = list({part for pair in parts.values() for part in pair if part and part not in self})
+        self.update(zip(new, self._encode(new)))
+        self[""] = b""
+        self.update([(word, self[a] + self[b]) for word, (a, b) in parts.items()])
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text."""
+        split = [None if text and any(c in text for c in SEPARATORS) else (text or "").split() for text in texts]
+        words = set().union(*(s for s in split if s))
+        if len(self) + len(words) > CACHED_WORDS:
+            self.clear()
+        self.learn(words - self.keys())
+        out = [self._encode([text])[0] if s is None else b"".join(map(self.__getitem__, s))
+               for text, s in zip(texts, split)]
+        for word in words:
+            if len(word) > CACHED_LENGTH:
+                self.pop(word, None)
+        return out
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if any(c in text for c in SEPARATORS):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)

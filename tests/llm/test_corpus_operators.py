@@ -112,6 +112,23 @@ def test_rows_without_identifiers_pass_every_filter(spark):
     assert {p["doc_id"] for p in packing.pack_documents(rows).collect()} == {None, 0, 2, 4}
 
 
+def test_texts_with_replaced_words_are_near_copies():
+    rng = random.Random(9)
+    linked = 0
+    for _ in range(100):
+        text = sentence(rng, 200).split()
+        changed = list(text)
+        for at in rng.sample(range(200), 10):
+            changed[at] = "other"
+        a, b = near_dedup.shingles(text), near_dedup.shingles(changed)
+        shared = set(near_dedup.sketches(a).tolist()) & set(near_dedup.sketches(b).tolist())
+        linked += bool(shared) and near_dedup.similarity(a, b) > 0
+    assert linked >= 95
+    # half of the words in common are not enough
+    other = near_dedup.shingles(text[:100] + sentence(rng, 100).split())
+    assert near_dedup.similarity(near_dedup.shingles(text), other) == 0
+
+
 def test_alignment_counts_order():
     a = near_dedup.shingles([str(i) for i in range(200)])
     moved = near_dedup.shingles([str(i) for i in [*range(100, 200), *range(100)]])
@@ -144,10 +161,17 @@ def test_packing_holds_every_token_once(rows):
     for sequence, offset, length in fill:
         assert sequence * 256 + offset == at and offset + length <= 256
         at += length
-    ids = Counter()
+    end = (2).to_bytes(4, "little")
+    by_text = Counter()
     for p in pieces:
-        ids[p["id"]] += len(p["ids"]) // 4
-    assert ids == {i: 2 * (len(tokens.encoder().encode(t)) // 4 + 1) for i, t, *_ in odd_rows()}
+        by_text[p["id"]] += len(p["ids"]) // 4
+    assert by_text == {i: 2 * (len(tokens.encoder().encode(t)) // 4 + 1) for i, t, *_ in odd_rows()}
+    single = common.stored(packing.encode(rows, end_id=2), "test-ids")
+    joined: dict[int, bytes] = {}
+    for p in sorted(packing.pack(single, length=256).collect(), key=lambda p: (p["id"], p["start"])):
+        assert p["start"] == len(joined.get(p["id"], b"")) // 4 and len(p["ids"]) == 4 * p["length"]
+        joined[p["id"]] = joined.get(p["id"], b"") + bytes(p["ids"])
+    assert joined == {i: tokens.encoder().encode(t) + end for i, t, *_ in odd_rows()}
 
 
 def test_single_sequences_hold_the_mixture(spark):
@@ -157,6 +181,18 @@ def test_single_sequences_hold_the_mixture(spark):
     assert [held[k] for k in range(20)] == [16] * 20
 
 
+def test_many_sources_of_long_documents_hold_the_mixture(spark):
+    queue = [(i, i, f"0{i % 20:02}", 1000) for i in range(2000)]  # 20 equal sources
+    data = common.stored(spark.createDataFrame(queue, "row long, id long, source string, tokens long"), "test-queue")
+    held = Counter()
+    for r in packing.plan(data).collect():
+        for at in (r["position"], r["position"] + r["length"] - 1):  # either end of a piece counts half of it
+            held[at // (10 * packing.SEQUENCE_TOKENS), r["row"] % 20] += r["length"] / 2
+    assert len(held) >= 48 * 20
+    for part in range(48):
+        assert all(abs(held[part, source] / 2048 - 1) <= 0.07 for source in range(20))
+
+
 def test_words_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
@@ -198,6 +234,10 @@ def test_shards_move_only_into_the_new_one(spark, rows):
     assert set(moved["grown_shard"]) == {16} and 0.8 < len(moved) / (20000 / 17) < 1.2
     for _, group in placed.groupby("shard"):
         assert sorted(group["slot"]) == list(range(len(group))) and 0.8 < len(group) / 1250 < 1.2
+    # racks of different regions may share their names
+    tree = {"east": {"rack": {0: 1.0, 1: 1.0}}, "west": {"rack": {2: 1.0, 3: 1.0}}}
+    placed = many.select(shards.place(F.col("doc_id"), tree).alias("shard")).groupBy("shard").count().collect()
+    assert {r["shard"] for r in placed} == {0, 1, 2, 3} and all(4500 < r["count"] < 5500 for r in placed)
     odd = {r["doc_id"]: r for r in shards.shard_documents(rows, shards.plain_tree(3)).collect()}
     for i, text, *_ in odd_rows():
         assert odd[i]["size"] == len((text or "").encode()) + 1
