@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -30,28 +32,48 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__()
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
+        # lower-case letters need neither normalising nor splitting by a pattern
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = None
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._ends = np.zeros(self._plain.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._plain.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of lower-case letters, many to a call; the last token of each word tells its end."""
+        lines = [" ".join(words[k: k + 200]) for k in range(0, len(words), 200)]
+        ids = np.fromiter(chain.from_iterable(
+            e.ids for e in self._plain.encode_batch_fast(lines, add_special_tokens=False)), "<u4")
+        stops = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        raw = ids.tobytes()
+        return [raw[start:stop] for start, stop in zip([0, *stops], stops)]
+
     def learn(self, words: set[str]) -> None:
-        """Add new words; their letters and marks are encoded apart, and letters in lower case."""
-        parts = {}
+        """Add new words; letters and the marks after them are tokens apart."""
+        letters, others, joined = set(), set(), []
         for word in words:
-            letters = word.rstrip(MARKS)
-            if letters.isalpha():
-                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters):]
+            start = word.rstrip(MARKS)
+            if start.isalpha() and (start.isascii() or (start == start.lower() and is_normalized("NFC", start))):
+                small = start.lower()
+                letters.add(small)
+                if small != word:
+                    joined.append((word, small, word[len(start):]))
+                    others.add(word[len(start):])
             else:
-                parts[word] = word, ""
-        new = list({part for pair in parts.values() for part in pair if part and part not in self})
-        self.update(zip(new, self._encode(new)))
-        self[""] = b""
-        self.update([(word, self[a] + self[b]) for word, (a, b) in parts.items()])
+                others.add(word)
+        for new, encode in ((letters, self._encode_letters), (others, self._encode)):
+            known = list(new - self.keys())
+            self.update(zip(known, encode(known)))
+        self.update([(word, self[small] + self[marks]) for word, small, marks in joined])
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text."""
@@ -59,6 +81,7 @@ class Encoder(dict):
         words = set().union(*(s for s in split if s))
         if len(self) + len(words) > CACHED_WORDS:
             self.clear()
+            self[""] = b""
         self.learn(words - self.keys())
         out = [self._encode([text])[0] if s is None else b"".join(map(self.__getitem__, s))
                for text, s in zip(texts, split)]
