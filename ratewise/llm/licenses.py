@@ -43,6 +43,10 @@ TEMPLATES = [
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    ("ofl", "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "Licensed under a Creative Commons Attribution NonCommercial 4.0 International License"),
     ("cc-by-nc", "Licensed under a Creative Commons Attribution Non-Commercial 4.0 International License"),
@@ -55,7 +59,10 @@ THRESHOLD = 0.9
 
 # Words that tell licenses with nearly equal statements apart: a template that has one
 # matches only where the word stands.
-TELLING = {b"noncommercial", b"sharealike", b"commercial", b"alike", b"nc", b"sa"}
+TELLING = {b"noncommercial", b"sharealike", b"commercial", b"alike", b"nc", b"sa", b"organization", b"font"}
+
+# Words that never stand in a license's own statement, only in those of its relatives.
+FOREIGN = {"mit": {b"organization", b"font"}}
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double, matches array<struct<line:int,label:string,share:double>>, "
@@ -93,6 +100,7 @@ class TemplateIndex:
     def __post_init__(self) -> None:
         self.least = [math.ceil(self.threshold * len(t) - 1e-9) for _, t in self.templates]
         self.telling = [TELLING.intersection(t) for _, t in self.templates]
+        self.foreign = [FOREIGN.get(label, set()) for label, _ in self.templates]
         self.prefix: dict[bytes, list[tuple[int, int]]] = {}
         for k, (_, ordered) in enumerate(self.templates):
             for position, word in enumerate(ordered[: len(ordered) - self.least[k] + 1]):
@@ -114,7 +122,9 @@ class TemplateIndex:
                 while at - inside[0][0] >= self.lengths[k] / self.threshold:
                     inside.popleft()
                 if len(inside) >= self.least[k]:
-                    for _, share in (m for m in self.held({w for _, w in inside}) if m[0] == k):
+                    stretch = found[inside[0][0]: at + 1]
+                    for _, share in (m for m in self.held({w for _, w in inside})
+                                     if m[0] == k and self.foreign[k].isdisjoint(stretch)):
                         yield inside[0][0], label, share
                         inside.clear()
 
@@ -128,7 +138,8 @@ class TemplateIndex:
             ordered = self.templates[k][1]
             if len(block) < self.least[k] or len(ordered) - position < self.least[k]:
                 continue
-            if (shared := len(block.intersection(ordered))) >= self.least[k] and self.telling[k] <= block:
+            if (shared := len(block.intersection(ordered))) >= self.least[k] \
+                    and self.telling[k] <= block and self.foreign[k].isdisjoint(block):
                 yield k, shared / len(ordered)
 
 

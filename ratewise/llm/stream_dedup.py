@@ -6,7 +6,9 @@ per digest it retains the largest identifier seen, the file that holds that
 document, and the number of rows.  ``resolve`` reads the state back and labels
 documents against it; every hit is confirmed by comparing its full bytes with
 those of the document that stays, so two texts that merely share a digest are
-never merged.  Everything is DataFrame and streaming operators.
+never merged.  If that document came in an earlier batch it is read from the file that
+the state names; only rows that came from no file are trusted by their digest.
+Everything is DataFrame and streaming operators.
 
 Two texts are equal when identical after lower-casing A to Z only; a null text
 counts as empty.  Rows that repeat both text and identifier are labelled alike;
@@ -97,9 +99,10 @@ def resolve(batch: DataFrame, home: str, key: str = "doc_id", text: str = "text"
     # hits: the full bytes must equal those of the document that stays
     hits = judged.where(F.col("group_size") > 1)
     slices = F.expr(f"group_size div {GROUP_SLICE} + 1")
-    originals = (hits.where(F.col("id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["digest"])
-                 .select("digest", F.col("text").alias("original"),
-                         F.explode(F.sequence(F.lit(0), (slices - 1).cast("int"))).alias("slice")))
+    here = hits.where(F.col("id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["digest"]).select(
+        "digest", "group_size", F.col("text").alias("original"))
+    originals = here.unionByName(earlier_originals(hits, here, home, key, text, digest)).select(
+        "digest", "original", F.explode(F.sequence(F.lit(0), (slices - 1).cast("int"))).alias("slice"))
     clashing = stored(
         hits.withColumn("slice", F.pmod(F.xxhash64("id"), slices).cast("int"))
         .join(originals, ["digest", "slice"]).where(F.col("text") != F.col("original"))
@@ -116,6 +119,21 @@ def resolve(batch: DataFrame, home: str, key: str = "doc_id", text: str = "text"
                          F.lower(F.hex("digest")).alias("digest"))
 
 
+def earlier_originals(hits: DataFrame, here: DataFrame, home: str, key: str, text: str, digest) -> DataFrame:
+    """digest, group_size, original: documents that stay but came in an earlier batch, read from their files."""
+    spark = hits.sparkSession
+    absent = stored(hits.select("digest").distinct().join(here, "digest", "left_anti")
+                    .join(state(spark, home), "digest").where("file <> ''"), "absent")
+    files = [r["file"] for r in absent.select("file").distinct().collect()]
+    if not files:
+        return here.limit(0)
+    words = normalised(F.col(text))
+    read = spark.read.parquet(*files).select(F.col(key).alias("id"), words.alias("original"),
+                                             F.unhex(digest(words)).alias("digest"))
+    same = (read["digest"] == absent["digest"]) & read["id"].eqNullSafe(absent["keep_id"])
+    return read.join(absent, same).select(absent["digest"], "group_size", "original").dropDuplicates(["digest"])
+
+
 def drop_copies(batch: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one row of each text left, all columns unchanged."""
     home = fresh_folder(batch.sparkSession, "seen")

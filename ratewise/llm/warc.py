@@ -1,7 +1,7 @@
 """WARC archives written from and read into a table of payload chunks.
 
-A payload is never held whole by the archive code: it is a run of rows
-``(record_id, chunk_no, data)`` of at most ``CHUNK_BYTES`` each.  The writer
+Between a table of pages, whose rows hold whole payloads, and the archives a payload is a
+run of rows ``(record_id, chunk_no, data)`` of at most ``CHUNK_BYTES`` each.  The writer
 streams chunks into gzip members, one per record; the reader streams them out
 again, each row carrying the SHA-256 and length of the payload up to and including
 that chunk, so the last row of a record holds the digest of the whole.
@@ -13,12 +13,13 @@ others are revisit records that refer to it.
 Each task writes files under names of its own and reports them in a manifest
 table, which Spark commits; files of lost or repeated tasks are in no manifest and
 are never read.  Defined cases: a null payload is empty; a null URL leaves its
-header out; rows that repeat an identifier are each written; an empty table gives
+header out; a null identifier comes back as null; rows that repeat an identifier are each written; an empty table gives
 an empty manifest.
 """
 
 from __future__ import annotations
 
+import base64
 import datetime
 import gzip
 import hashlib
@@ -66,13 +67,14 @@ def chunked(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """
     last = F.expr(f"cast(greatest(payload_bytes - 1, 0) div {chunk_bytes} as int)")
     revisit = F.col("record_type") == "revisit"
-    pieces = F.transform(F.sequence(F.lit(0), F.when(revisit, F.lit(0)).otherwise(last)), lambda i: F.when(
-        revisit, F.lit(b"")).otherwise(F.substring("payload", i * chunk_bytes + 1, F.lit(chunk_bytes))))
     urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    return records.select(
+    # numbers first: each row then cuts its own chunk out of the payload
+    numbered = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), F.when(revisit, F.lit(0)).otherwise(last))))
+    return numbered.select(
         F.coalesce(urn("id"), F.lit("urn:page:")).alias("record_id"), "record_type",
         urn("refers_to").alias("refers_to"), F.col("uri").cast("string").alias("uri"), "payload_bytes",
-        "payload_digest", last.alias("last_chunk"), F.posexplode(pieces).alias("chunk_no", "data"))
+        "payload_digest", last.alias("last_chunk"), "chunk_no", F.when(revisit, F.lit(b"")).otherwise(
+            F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))).alias("data"))
 
 
 def header(row: dict, date: str) -> bytes:
@@ -126,36 +128,64 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     return stored(chunks.mapInArrow(run, "archive string, records long"), "warc-manifest")
 
 
+def stated_digest(warc: dict[str, str]):
+    """The hash that a record states for its payload, and how it is written; None if there is none we know."""
+    name, _, value = warc.get("warc-payload-digest", "").partition(":")
+    if name.lower() == "sha256":
+        return hashlib.sha256(), value.lower(), lambda h: h.hexdigest()
+    if name.lower() == "sha1":  # the usual form, in base 32
+        return hashlib.sha1(), value.upper(), lambda h: base64.b32encode(h.digest()).decode()
+    return None
+
+
 def records_of(archive: str, chunk_bytes: int) -> Iterator[dict]:
-    """The chunk rows of one archive; fails if a payload differs from its stated digest."""
+    """The chunk rows of one archive; fails if a payload differs from its stated digest.
+
+    Archives of any origin will do: records that hold no page (of the archive itself, of
+    requests, of metadata) are passed over.
+    """
     store, path = fs.FileSystem.from_uri(archive)
     with store.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
 
-        def fields() -> dict[str, str]:
-            found = {}
-            while line := stream.readline().strip():
-                name, _, value = line.decode().partition(":")
+        def fields() -> tuple[dict[str, str], int]:
+            """Names and values up to an empty line, and how many bytes they took."""
+            found, size = {}, 0
+            while line := stream.readline():
+                size += len(line)
+                if not line.strip():
+                    break
+                name, _, value = line.decode("utf-8", "replace").partition(":")
                 found[name.lower()] = value.strip()
-            return found
+            return found, size
 
         while line := stream.readline():
             if not line.strip():
                 continue
-            warc = fields()
-            stream.readline()  # the HTTP status
-            size, stated = int(fields()["content-length"]), warc["warc-payload-digest"].partition(":")[2]
+            warc, _ = fields()
+            size, http = int(warc["content-length"]), {}
+            if warc["warc-type"] not in ("response", "resource", "revisit"):
+                while size > 0 and (data := stream.read(min(chunk_bytes, size))):
+                    size -= len(data)
+                continue
+            if warc.get("content-type", "").startswith("application/http") and size:
+                status = len(stream.readline())
+                http, taken = fields()
+                size -= status + taken
             row = {"record_id": warc["warc-record-id"].strip("<>"), "record_type": warc["warc-type"],
                    "refers_to": warc.get("warc-refers-to", "").strip("<>") or None,
                    "uri": warc.get("warc-target-uri")}
             if row["record_type"] == "revisit":
-                yield row | {"chunk_no": 0, "data": b"", "payload_bytes": size, "payload_digest": stated, "last": True}
+                yield row | {"chunk_no": 0, "data": b"", "payload_bytes": int(http.get("content-length", 0)),
+                             "payload_digest": warc.get("warc-payload-digest", "").partition(":")[2], "last": True}
                 continue
-            digest, seen, number = hashlib.sha256(), 0, 0
+            digest, seen, number, stated = hashlib.sha256(), 0, 0, stated_digest(warc)
             while True:
                 data = stream.read(min(chunk_bytes, size - seen))
                 digest.update(data)
+                if stated:
+                    stated[0].update(data)
                 seen += len(data)
-                if seen == size and digest.hexdigest() != stated or not data and seen < size:
+                if seen == size and stated and stated[2](stated[0]) != stated[1] or not data and seen < size:
                     raise ValueError(f"{archive}: the payload of {row['record_id']} is damaged")
                 yield row | {"chunk_no": number, "data": data, "payload_bytes": seen,
                              "payload_digest": digest.hexdigest(), "last": seen == size}
@@ -197,7 +227,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page_id").alias("id"), F.col("url").alias("uri"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")))
     manifest = write_archives(chunked(records), fresh_folder(spark, "warc"))
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("long")
     return read_archives(manifest).where("last").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import os
 import random
@@ -76,6 +78,18 @@ def test_texts_behind_one_digest_stay_apart(spark, rows):
     assert found == {i: last[lower_ascii(t)] for i, t, *_ in odd_rows()}
 
 
+def test_a_digest_shared_by_two_batches_keeps_both_texts(spark):
+    home = common.fresh_folder(spark, "test-seen")
+    weak = lambda text: F.lit("00")  # every text has this digest
+    batches = [common.stored(spark.createDataFrame([(i, t)], "doc_id long, text string"), "test-batch")
+               for i, t in ((2, "one"), (1, "two"), (0, "one"))]
+    kept = []
+    for batch in batches:
+        stream_dedup.remember(batch, home, digest=weak)
+        kept += [r["kept"] for r in stream_dedup.resolve(batch, home, digest=weak).collect()]
+    assert kept == [True, True, False]
+
+
 def test_near_classes_equal_brute_force(rows):
     labels = {i: near_dedup.shingles((t or "").lower().split()) for i, t, *_ in odd_rows()}
     root = {i: i for i in labels}
@@ -227,6 +241,30 @@ def test_archives_round_trip_in_chunks(spark):
         assert b"".join(bytes(c["data"]) for c in own) == (b"" if i == 2 else payload)
 
 
+def test_archives_of_other_origin_can_be_read(spark, tmp_path):
+    body = b"<p>hello</p>" * 100
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+
+    def record(kind: str, block: bytes, *lines: str) -> bytes:
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *lines, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    page = ("WARC-Target-URI: http://a/", "Content-Type: application/http; msgtype=response")
+    for name, stated in (("good", digest), ("bad", digest[::-1])):
+        (tmp_path / f"{name}.warc.gz").write_bytes(
+            record("warcinfo", b"software: other\r\n", "Content-Type: application/warc-fields")
+            + record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request")
+            + record("response", http + body, f"WARC-Payload-Digest: sha1:{stated}", *page)
+            + record("resource", body, "Content-Type: text/html"))
+    manifest = spark.createDataFrame([(f"file://{tmp_path}/good.warc.gz",)], "archive string")
+    found = warc.read_archives(manifest, 500).where("last").collect()
+    assert {(r["record_id"], r["payload_bytes"], r["payload_digest"]) for r in found} == {
+        (f"urn:{kind}", len(body), hashlib.sha256(body).hexdigest()) for kind in ("response", "resource")}
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.records_of(f"file://{tmp_path}/bad.warc.gz", 500))
+
+
 def test_shards_move_only_into_the_new_one(spark, rows):
     many = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     placed = shards.shard_documents(many, shards.plain_tree(16)).toPandas()
@@ -273,7 +311,8 @@ def test_license_join_equals_comparing_all_lines(spark):
     for i, text in enumerate(texts):
         expected = [(n, label) for n, line in enumerate((text or "").split("\n")) for label, t in licenses.TEMPLATES
                     if len(set(licenses.words(t)) & set(licenses.words(line))) >= 0.6 * len(set(licenses.words(t))) - 1e-9
-                    and licenses.TELLING & set(licenses.words(t)) <= set(licenses.words(line))]
+                    and licenses.TELLING & set(licenses.words(t)) <= set(licenses.words(line))
+                    and not licenses.FOREIGN.get(label, set()) & set(licenses.words(line))]
         assert sorted((m["line"], m["label"]) for m in found[i]["matches"]) == sorted(expected)
     assert (found[62]["n_base"], found[62]["first_word"], found[62]["last_word"], found[62]["base_labels"]) == (2, 2, 6, "mit")
 
@@ -288,6 +327,16 @@ def test_license_statements_may_wrap():
     assert licenses.scan(apart, index, [])[5] == ""
 
 
+def test_relatives_of_the_mit_license_have_labels_of_their_own():
+    index = licenses.build_index(licenses.TEMPLATES, {})
+    grant = "Permission is hereby granted, free of charge, to any person {}obtaining a copy\nof {} software and"
+    for text, label in [(grant.format("", "this"), "mit"), (grant.format("or organization ", "the"), "boost"),
+                        (grant.format("", "the Font"), "ofl"),
+                        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or "
+                         "without fee is hereby granted, provided that", "isc")]:
+        assert licenses.scan(text, index, [])[5] == label
+
+
 def test_creative_commons_forms_stay_apart():
     index = licenses.build_index(licenses.TEMPLATES, {})
     long = "Licensed under a Creative Commons Attribution{} 4.0 International License"
