@@ -98,20 +98,21 @@ class Aligner:
         self._written = np.array([b"%d%s" % (i, mark) for n, marks in ((len(self.bytes_a), b",|"), (len(pieces), b",;"))
                                   for i in range(n) for mark in (marks[:1], marks[1:])], object)
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Identifiers of A and B, or none if the text does not come back from both."""
-        if text:
-            whole = (" " + text).encode()
-            ids = self._a.encode_ordinary(" " + text), self._b.encode(text)
-            if all(b"".join(map(table.__getitem__, i)) == whole
-                   for table, i in zip((self.bytes_a, self.bytes_b), ids)):
-                return ids
-        return [], []
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Identifiers of A and B for each text, or none if it does not come back from both."""
+        out = []
+        for text, ids_b in zip(texts, self._b.encode(texts, num_threads=1)):
+            ids_a, whole = self._a.encode_ordinary(" " + text), (" " + text).encode()
+            same = all(b"".join(map(table.__getitem__, ids)) == whole
+                       for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
+            out.append((ids_a, ids_b) if same else ([], []))
+        return out
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, int, str, np.ndarray]]:
         """For each text: tokens of A and B, groups, the written groups' digest, and all links (a << 32 | b)."""
-        encoded = [self.encode(t) for t in texts]
-        able = [k for k, (a, _) in enumerate(encoded) if a]
+        given = [k for k, text in enumerate(texts) if text]
+        encoded = dict(zip(given, self.encode([texts[k] for k in given])))
+        able = [k for k in given if encoded[k][0]]
         out = [(0, 0, 0, "", np.zeros(0, np.int64))] * len(texts)
         if not able:
             return out
