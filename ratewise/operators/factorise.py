@@ -24,7 +24,7 @@ from .sampling import holdout
 # What the search tries: penalties of the effects, and ranks and penalties of the factors.
 LAMBDAS = (0.5, 1.0, 2.0, 5.0, 10.0)
 RANKS = (4, 8)
-FACTOR_PENALTIES = (0.02, 0.05, 0.1)
+FACTOR_PENALTIES = (0.02, 0.05)
 
 TEST_SHARE = "0.2"
 
