@@ -21,12 +21,13 @@ from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import add_starts, documents, group_key, leading_bits, stored
-from .tokens import encoder
+from .tokens import ROWS_AT_ONCE, encoder
 
 SEQUENCE_TOKENS = 4096
 WINDOW_TOKENS = SEQUENCE_TOKENS
@@ -41,17 +42,16 @@ def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text"
     """row, id, source, tokens, ids: every document's ids (32-bit, little-endian) and end token."""
     narrow = rows.select(F.col(key).alias("id"), group_key(F.col(source)).alias("source"),
                          F.col(text).cast("string").alias("text"))
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = encoder(vocabulary), TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [i + end for i in words.encode_all(part.column("text").to_pylist())]
+            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                ids = words.encode_column(part.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(row, row + len(ids)), pa.int64()), part.column("id"),
-                    part.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array(ids, pa.binary())], ["row", "id", "source", "tokens", "ids"])
+                    pa.array(range(row, row + len(ids)), pa.int64()), part.column("id"), part.column("source"),
+                    pc.divide(pc.binary_length(ids), 4), ids.cast(pa.binary())],
+                    ["row", "id", "source", "tokens", "ids"])
                 row += len(ids)
 
     kind = narrow.schema["id"].dataType.simpleString()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, fresh_folder, stored
-from .tokens import encoder
+from .tokens import ROWS_AT_ONCE, encoder
 
 # A frame is closed once it holds this many bytes of ids.
 FRAME_BYTES = 1 << 20
@@ -70,7 +70,6 @@ def write_documents(rows: DataFrame, folder: str, end_id: int, key: str = "doc_i
     """
     ordered = (rows.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
-    end = end_id.to_bytes(4, "little")
     kind = ordered.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +88,8 @@ def write_documents(rows: DataFrame, folder: str, end_id: int, key: str = "doc_i
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(f"{base}/{name}", compression=None)
             index = []
-            for ids in (i + end for part in range(0, batch.num_rows, 500)
-                        for i in words.encode_all(batch.column("text").slice(part, 500).to_pylist())):
+            for ids in (i for part in range(0, batch.num_rows, ROWS_AT_ONCE)
+                        for i in words.encode_column(batch.column("text").slice(part, ROWS_AT_ONCE), end_id).to_pylist()):
                 index.append((len(frames), len(frame), len(ids) // 4, before))
                 before += len(ids) // 4
                 frame += ids

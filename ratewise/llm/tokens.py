@@ -1,97 +1,114 @@
-"""Token ids of texts, encoded word by word with a cache.
+"""Token ids of texts, encoded word by word in whole columns.
 
-The tokenizers this supports never join text across blanks, so a text's ids are
-its words' ids end to end.  Most words of a corpus repeat; each worker process
-encodes a word once and keeps its ids.  What a batch of texts brings in new words is
-encoded in one call.
+The tokenizers this supports never join text across blanks, so a text's ids are its
+words' ids end to end.  The distinct words of a column are encoded once, and Arrow puts
+the ids in the places of the words.  Most words are letters with marks after them; those
+are pieces of their own, which byte-pair merging by ranks encodes in one call for the
+whole column.  All other words go through the full tokenizer and are remembered.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
-from itertools import chain
-from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from .token_alignment import byte_values
 
 VOCABULARY = "word_bpe_49k.json"
 
-CACHED_WORDS = 500_000
-CACHED_LENGTH = 48
+# Texts are encoded in columns of this many rows, which bounds a task's memory.
+ROWS_AT_ONCE = 2000
+
+REMEMBERED_WORDS = 500_000
+REMEMBERED_LENGTH = 48
+
+# str.split() and Arrow also cut at these, which tokenizers treat as symbols.
+SEPARATORS = "[\x1c-\x1f]"
 
-# str.split() also cuts at these, which tokenizers treat as symbols.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Letters of Western Europe, whose lower case and Unicode form are beyond doubt, then marks.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r'.,;:!?*#$%&|()"\-'
+PLAIN = f"^[{LETTERS}]+[{MARKS}]*$"
 
-# Marks that are tokens of their own after a run of letters.
-MARKS = ".,;:!?*#$%&|()\"-"
+WORD_END = "</w>"
 
 
-class Encoder(dict):
-    """Maps a word to its ids as little-endian unsigned 32-bit integers."""
+class Encoder:
+    """Gives the ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        # lower-case letters need neither normalising nor splitting by a pattern
-        self._plain = Tokenizer.from_file(path)
-        self._plain.normalizer = None
-        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._ends = np.zeros(self._plain.get_vocab_size(), bool)
-        self._ends[[i for token, i in self._plain.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words of lower-case letters, many to a call; the last token of each word tells its end."""
-        lines = [" ".join(words[k: k + 200]) for k in range(0, len(words), 200)]
-        ids = np.fromiter(chain.from_iterable(
-            e.ids for e in self._plain.encode_batch_fast(lines, add_special_tokens=False)), "<u4")
-        stops = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
-        raw = ids.tobytes()
-        return [raw[start:stop] for start, stop in zip([0, *stops], stops)]
-
-    def learn(self, words: set[str]) -> None:
-        """Add new words; letters and the marks after them are tokens apart."""
-        letters, others, joined = set(), set(), []
-        for word in words:
-            start = word.rstrip(MARKS)
-            if start.isalpha() and (start.isascii() or (start == start.lower() and is_normalized("NFC", start))):
-                small = start.lower()
-                letters.add(small)
-                if small != word:
-                    joined.append((word, small, word[len(start):]))
-                    others.add(word[len(start):])
-            else:
-                others.add(word)
-        for new, encode in ((letters, self._encode_letters), (others, self._encode)):
-            known = list(new - self.keys())
-            self.update(zip(known, encode(known)))
-        self.update([(word, self[small] + self[marks]) for word, small, marks in joined])
-
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text."""
-        split = [None if text and any(c in text for c in SEPARATORS) else (text or "").split() for text in texts]
-        words = set().union(*(s for s in split if s))
-        if len(self) + len(words) > CACHED_WORDS:
-            self.clear()
-            self[""] = b""
-        self.learn(words - self.keys())
-        out = [self._encode([text])[0] if s is None else b"".join(map(self.__getitem__, s))
-               for text, s in zip(texts, split)]
-        for word in words:
-            if len(word) > CACHED_LENGTH:
-                self.pop(word, None)
+        self._remembered: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {t["content"] for t in content["added_tokens"]}
+        known = byte_values()
+        # a line end closes each piece in place of the vocabulary's own sign; identifiers rise in the order of merges
+        ranks = {bytes(known[c] for c in t.removesuffix(WORD_END)) + b"\n" * t.endswith(WORD_END): i
+                 for t, i in content["model"]["vocab"].items() if t not in special}
+        self._pieces = Encoding("pieces", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self._closes = np.zeros(max(ranks.values()) + 1, bool)
+        self._closes[[i for t, i in ranks.items() if t.endswith(b"\n")]] = True
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Ids of words that match ``PLAIN``."""
+        if not len(words):
+            return pa.array([], pa.large_binary())
+        pieces = pc.replace_substring_regex(pc.utf8_lower(words), f"([^{MARKS}])([{MARKS}])", "\\1\n\\2")
+        ids = self._pieces.encode_to_numpy("\n".join(pieces.to_numpy(zero_copy_only=False)) + "\n").astype("<u4")
+        count = 1 + np.asarray(pc.greater(pc.binary_length(pieces), pc.binary_length(words)).cast(pa.int8())).astype(int)
+        ends = np.flatnonzero(self._closes[ids])[np.cumsum(count) - 1] + 1
+        return binary(np.concatenate([[0], ends]) * 4, pa.py_buffer(ids))
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
+        """Ids of any words."""
+        words = words.to_pylist()
+        new = list(set(words) - self._remembered.keys())
+        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in
+                               self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        out = pa.array([found[w] if w in found else self._remembered[w] for w in words], pa.large_binary())
+        if len(self._remembered) + len(found) > REMEMBERED_WORDS:
+            self._remembered.clear()
+        self._remembered.update((w, ids) for w, ids in found.items() if len(w) <= REMEMBERED_LENGTH)
         return out
 
+    def encode_column(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
+        """The ids of every text, followed by ``end_id`` if there is one; a null text has no other ids."""
+        texts = texts.fill_null("")
+        whole = np.asarray(pc.match_substring_regex(texts, SEPARATORS).cast(pa.int8())).astype(bool)
+        split = pc.utf8_split_whitespace(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        coded = split.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(coded.dictionary, PLAIN)
+        mask = np.asarray(plain.cast(pa.int8())).astype(bool)
+        ids = pa.concat_arrays([self._encode_plain(coded.dictionary.filter(plain)),
+                                self._encode_others(coded.dictionary.filter(pc.invert(plain)))])
+        place = np.where(mask, np.cumsum(mask) - 1, mask.sum() + np.cumsum(~mask) - 1)
+        laid = ids.take(pa.array(place[np.asarray(coded.indices)]))
+        starts = np.asarray(split.offsets) - split.offsets[0].as_py()
+        out = binary(np.frombuffer(laid.buffers()[1], np.int64)[starts], laid.buffers()[2])
+        if whole.any():
+            out = pc.replace_with_mask(out, pa.array(whole), self._encode_others(texts.filter(pa.array(whole))))
+        if end_id is None:
+            return out
+        end, nothing = (pa.scalar(x, pa.large_binary()) for x in (end_id.to_bytes(4, "little"), b""))
+        return pc.binary_join_element_wise(out, end, nothing)
+
     def encode(self, text: str | None) -> bytes:
-        return self.encode_all([text])[0]
+        return self.encode_column(pa.array([text], pa.string()))[0].as_py()
+
+
+def binary(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    """An array of the bytes between each two offsets."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int64)), data])
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,9 +212,18 @@ def test_words_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    for text in ["İ ΣΑΣ é ́x", "a<|endoftext|>b it's 12 !? y\x85z", *(r[1] or "" for r in odd_rows())]:
-        ids = whole.encode(text, add_special_tokens=False).ids
-        assert tokens.encoder().encode(text) == np.array(ids, "<u4").tobytes()
+    rng = random.Random(5)
+    letters = "aabcdeeghinorstuyzABCÉéßüÿÀ"
+    texts = [None, "", "İ ΣΑΣ é ́x", "a<|endoftext|>b it's 12 !? y\x85z", "p\x1cq r\x1f", "ÀÉß... ª.. x_y (z) Ǆ e\u0301.",
+             *(r[1] for r in odd_rows()),
+             *(" ".join("".join(rng.choices(letters, k=rng.randint(1, 14))) + "".join(rng.choices(".,!?-*", k=rng.randint(0, 3)))
+                        for _ in range(2000)) for _ in range(5))]
+    expected = [np.array(whole.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    column = pa.array([None, *texts], pa.string()).slice(1)  # a column that starts inside its buffers
+    assert tokens.encoder().encode_column(column).to_pylist() == expected
+    assert tokens.encoder().encode_column(column, 2).to_pylist() == [ids + b"\2\0\0\0" for ids in expected]
+    assert tokens.encoder().encode_column(pa.array([], pa.string()), 2).to_pylist() == []
+    assert tokens.encoder().encode_column(pa.array(["", None])).to_pylist() == [b"", b""]
 
 
 def test_token_files_round_trip(spark, rows):
