@@ -65,6 +65,12 @@ def calendar_year(epoch_seconds="timestamp") -> Column:
     return (in_cycle + cycle * 400).try_cast("int")
 
 
+def calendar_month(epoch_seconds="timestamp") -> Column:
+    """UTC calendar month (1 to 12) of epoch seconds, independent of the session time zone."""
+    day = floor_divide(col_or_name(epoch_seconds).cast("long"), 86400)
+    return F.month(F.date_from_unix_date((day - floor_divide(day, 146097) * 146097).cast("int")))
+
+
 def floor_divide(value: Column, by: int) -> Column:
     """Exact floor(value / by) of a BIGINT, without a detour through doubles."""
     whole = F.call_function("div", value, F.lit(by).cast("long"))

@@ -16,7 +16,7 @@ from .context import pipeline_for
 from .prepare import INGEST_RATING_LINES_SQL
 
 
-def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+def watched_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
     """Folder to watch, names of its files, and the folder for outputs and progress.
 
     A table stored as a folder is watched as it is: each new part file is a new
@@ -33,14 +33,14 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, st
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over everything available and return the ratings table."""
-    folder, files, out = _source(spark, data_dir, "ingest_rating_lines")
+    folder, files, out = watched_source(spark, data_dir, "ingest_rating_lines")
     ratings_dir, _ = ingest.run_ingest_stream(spark, folder, files, out)
     return ingest.read_ingested(spark, ratings_dir)
 
 
 def stream_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting stream over everything available and return current counts."""
-    folder, files, out = _source(spark, data_dir, "running_counts")
+    folder, files, out = watched_source(spark, data_dir, "running_counts")
     return ingest.read_counts(spark, ingest.run_count_stream(spark, folder, files, out))
 
 

@@ -15,6 +15,9 @@ from the last committed batch.
   harmless.  Every ``BATCHES_PER_SNAPSHOT`` batches the current counts are written as a
   snapshot: readers take the newest one and the few batches after it, so their
   work grows with the number of movies, not with the life of the stream.
+* A model's error is kept per calendar month, so a row counts in its own month however
+  late it arrives.  There are few months: each batch writes all of them, and readers
+  take the newest batch.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_valid_rating
+from ..functions.columns import calendar_month, calendar_year, is_valid_rating
+from ..operators.effects import EffectModel
 from ..sources.lines import RATING_COLUMNS, rejected_rows, tag_rating_lines, valid_rows
 from ..sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
 from ..store import VersionLog, _hadoop_path
@@ -33,6 +37,8 @@ BATCHES_PER_SNAPSHOT = 16
 
 COUNTS_SCHEMA = "movieId long, n long, total double"
 
+ERRORS_SCHEMA = "year long, month int, n long, n_unseen long, squares double, errors double"
+
 
 def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
@@ -125,3 +131,42 @@ def read_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Current (movieId, n, mean_rating)."""
     return latest_counts(spark, changes_dir).select(
         "movieId", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
+
+
+def run_error_stream(spark: SparkSession, folder: str, file_glob: str, out_dir: str, model: EffectModel,
+                     catalogue: DataFrame, available_now: bool = True, files_per_batch: int | None = None) -> str:
+    """Score parsed half-star ratings with ``model`` and sum up its errors per calendar month."""
+    parsed = valid_rows(tag_rating_lines(line_stream(spark, folder, file_glob, files_per_batch)), RATING_COLUMNS)
+    rated = parsed.where(is_valid_rating("rating")).join(
+        catalogue.select("movieId", "genres", "year_released"), "movieId", "left")
+    error = F.col("pred") - F.col("rating")
+    summed = (model.transform(rated)
+              .groupBy(calendar_year("timestamp").cast("long").alias("year"), calendar_month("timestamp").alias("month"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("pred").isNull()).alias("n_unseen"),
+                   F.sum(error * error).alias("squares"), F.sum(error).alias("errors")))
+    months_dir = f"{out_dir}/months"
+
+    def write_months(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{months_dir}/{batch_id:09d}")  # a replay repeats the same months
+
+    writer = (summed.writeStream.outputMode("complete")
+              .option("checkpointLocation", f"{out_dir}/_progress/months")
+              .foreachBatch(write_months))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return months_dir
+
+
+def read_errors(spark: SparkSession, months_dir: str) -> DataFrame:
+    """(year, month, n, n_unseen, rmse, mean_error) after the newest complete batch."""
+    fs, home = _hadoop_path(spark, months_dir)
+    batches = sorted(s.getPath().getName() for s in fs.listStatus(home)) if fs.exists(home) else []
+    done = [b for b in batches if fs.exists(_hadoop_path(spark, f"{months_dir}/{b}/_SUCCESS")[1])]
+    rows = (spark.read.schema(ERRORS_SCHEMA).parquet(f"{months_dir}/{done[-1]}") if done
+            else spark.createDataFrame([], ERRORS_SCHEMA))
+    scored = F.nullif(F.col("n") - F.col("n_unseen"), F.lit(0))
+    return rows.dropDuplicates(["year", "month"]).select(
+        "year", "month", "n", "n_unseen", F.sqrt(F.col("squares") / scored).alias("rmse"),
+        (F.col("errors") / scored).alias("mean_error"))

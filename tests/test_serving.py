@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import activity, backtest, effects, intervals, merge, publish, recommend, similarity
+from ratewise.operators import activity, backtest, catalogue, dense_core, effects, intervals, merge, publish, recommend, similarity
 from ratewise.plans import explore, modelling, prepare, serving
 from ratewise.sources import tables
 from ratewise.store import Conflict, input_fingerprint
@@ -186,3 +186,54 @@ def test_a_replaced_part_file_changes_the_fingerprint(spark, tmp_path):
         os.utime(part, (1000 + k, 1000 + k))
         seen.append(input_fingerprint(spark, str(tmp_path / "t.parquet")))
     assert seen[0] != seen[1]
+
+
+def test_the_dense_core_equals_dropping_rows_one_by_one(spark):
+    # made up; the chain of users 100 to 119 falls apart link by link
+    rows = {(u, m) for u, m, _ in made_up_ratings()} | {(u, 500 + u + k) for u in range(100, 120) for k in (0, 1)}
+    data = spark.createDataFrame(sorted((u, m, 3.0, u * m) for u, m in rows),
+                                 "userId long, movieId long, rating double, timestamp long").repartition(3)
+    for min_user, min_movie in ((1, 1), (2, 2), (5, 9), (7, 13), (99, 99)):
+        left, before = set(rows), None
+        while left != before:
+            before = set(left)
+            for u, m in before:
+                if sum(x == u for x, _ in left) < min_user or sum(y == m for _, y in left) < min_movie:
+                    left.discard((u, m))
+        core = dense_core.dense_core(data, min_user, min_movie)
+        assert sorted(tuple(r) for r in core.collect()) == sorted((u, m, 3.0, u * m) for u, m in left)
+    assert dense_core.dense_core(data.limit(0), 2, 2).collect() == []
+
+
+def test_a_catalogue_taken_in_twice_changes_nothing(spark):
+    columns = "movieId long, raw_title string, title string, genres string, year_released int"
+    old = spark.createDataFrame([(1, "A (1990)", "A", "X", 1990), (2, "B", None, None, None), (3, "C", None, "Y", None),
+                                 (4, "D", None, None, None), (5, "E", None, "Z", None)], columns)
+    new = spark.createDataFrame([(1, "a (1990)", "a", "", 1990), (2, "B", None, "", None), (3, "C", None, "Y|Z", None),
+                                 (4, "D", None, "Q", None), (6, "F", None, "", None)], columns)
+    updated = catalogue.merge_catalogues(old, new)
+    assert sorted(tuple(r) for r in updated.collect()) == [
+        (1, "changed", "a (1990)", "a", "X", 1990), (2, "same", "B", None, None, None),
+        (3, "changed", "C", None, "Y|Z", None), (4, "changed", "D", None, "Q", None),
+        (5, "missing", "E", None, "Z", None), (6, "added", "F", None, "", None)]
+    again = catalogue.merge_catalogues(updated.drop("change"), new)
+    assert {r["movieId"]: r["change"] for r in again.collect()} == {
+        5: "missing", **dict.fromkeys((1, 2, 3, 4, 6), "same")}
+    assert {r["change"] for r in catalogue.merge_catalogues(old, new.limit(0)).collect()} == {"missing"}
+
+
+def test_a_stopped_error_stream_counts_every_row_once(spark, tmp_path):
+    model = effects.fit_effects(rating_table(spark, made_up_ratings()), [1.0])
+    films = spark.createDataFrame([(m, "Drama", 1990) for m in range(25)], "movieId long, genres string, year_released int")
+    (tmp_path / "in").mkdir()
+    lines = [["1::0::4::0", "2::0::3::2678400", "999::0::2::5", "x"], ["1::0::4::0", "1::0::9::0"], ["3::0::1::-1", "3::0::1::7"]]
+    for k, part in enumerate(lines):  # each run finds one more file
+        spark.createDataFrame([(x,) for x in part], "line string").toPandas().to_parquet(tmp_path / "in" / f"{k}.parquet")
+        months = ingest.run_error_stream(spark, str(tmp_path / "in"), "*.parquet", str(tmp_path / "out"), model, films)
+    found = {(r["year"], r["month"]): r for r in ingest.read_errors(spark, months).collect()}
+    rated = spark.createDataFrame([(1, 0, 4.0), (1, 0, 4.0), (3, 0, 1.0)], "userId long, movieId long, rating double")
+    errors = [r["pred"] - r["rating"] for r in model.transform(rated.join(films, "movieId")).collect()]
+    january = found[1970, 1]
+    assert set(found) == {(1970, 1), (1970, 2)} and (january["n"], january["n_unseen"]) == (4, 1)
+    assert january["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errors) / 3))
+    assert january["mean_error"] == pytest.approx(sum(errors) / 3)
