@@ -47,6 +47,12 @@ def _det3(a, b, c, d, e, f, g, h, i):
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
+def _points(points: DataFrame, x: str, y: str, persist) -> DataFrame:
+    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
+                .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return pts if persist is None else persist(pts)
+
+
 def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
           span: float = SPAN, persist=None) -> DataFrame:
     """(pos, x, fit) on an even grid from min x to max x; fit NULL under 3 weighted points.
@@ -54,14 +60,57 @@ def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
     The points are read by several passes; ``persist`` (e.g. a checkpoint)
     materialises them once when they are costly to recompute.
     """
-    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
-                .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    if persist is not None:
-        pts = persist(pts)
+    return _local_fits(_points(points, x, y, persist), grid_size, span).select("pos", "x", "fit")
+
+
+def loess_band(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
+               span: float = SPAN, persist=None) -> DataFrame:
+    """(pos, x, fit, se, lo, hi): the loess curve with a pointwise 95% band.
+
+    A fit is a weighted sum of the y values, so its standard error is the residual
+    standard deviation times the root of the summed squares of those weights.  The
+    residual variance is the squared error over n - 2 tr(L) + tr(LL'), with L the
+    matrix of the weights at the points themselves.  Fits, own weights and squared
+    weights at the points are interpolated between grid points, so that the band costs
+    one more scan, not a fit for every point.  Points next to a grid point without a fit
+    are left out of the variance; se is NULL if no degree of freedom is left.
+    """
+    pts = _points(points, x, y, persist)
+    curve = sorted(_local_fits(pts, grid_size, span).collect())  # one row per grid point
+    schema = "pos INT, x DOUBLE, fit DOUBLE, se DOUBLE, lo DOUBLE, hi DOUBLE"
+    if not curve:
+        return points.sparkSession.createDataFrame([], schema)
+    first, width = curve[0]["x"], (curve[-1]["x"] - curve[0]["x"]) or 1.0
+    place = (F.col("x") - first) / width * (len(curve) - 1)
+    left = F.least(F.floor(place), F.lit(max(len(curve) - 2, 0))).cast("int")
+    right = F.least(left + 1, F.lit(len(curve) - 1))
+
+    def between(name: str):
+        values = F.array(*[F.lit(r[name]).cast("double") for r in curve])
+        return F.get(values, left) * (1 - place + left) + F.get(values, right) * (place - left)
+
+    at = pts.select("y", *[between(c).alias(c) for c in ("fit", "own", "squares")]).where("fit IS NOT NULL")
+    error, free = at.agg(F.sum(F.pow(F.col("y") - F.col("fit"), 2)),
+                         F.sum(1 - 2 * F.col("own") + F.col("squares"))).first()
+    deviation = math.sqrt(error / free) if free and free > 1e-9 else None
+    rows = []
+    for r in curve:
+        se = None if deviation is None or r["fit"] is None else deviation * math.sqrt(r["squares"])
+        band = (None, None) if se is None else (r["fit"] - Z95 * se, r["fit"] + Z95 * se)
+        rows.append((r["pos"], r["x"], r["fit"], se, *band))
+    return points.sparkSession.createDataFrame(rows, schema)
+
+
+def _local_fits(pts: DataFrame, grid_size: int, span: float) -> DataFrame:
+    """(pos, x, fit, own, squares) of points (x, y) at each grid point.
+
+    The fit is a weighted sum of the y values: ``own`` is the weight that a point at
+    the grid point itself has, ``squares`` the sum of all squared weights.
+    """
     stats = pts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n")).first()
-    spark = points.sparkSession
     if not stats["n"]:
-        return spark.createDataFrame([], "pos INT, x DOUBLE, fit DOUBLE")
+        return pts.sparkSession.createDataFrame(
+            [], "pos INT, x DOUBLE, fit DOUBLE, own DOUBLE, squares DOUBLE")
     n = stats["n"]
     q = int(math.floor(span * n))
     grid = _grid(stats["lo"], stats["hi"], grid_size)
@@ -87,13 +136,18 @@ def loess(points: DataFrame, x: str, y: str, grid_size: int = GRID_POINTS,
     m = weighted.groupBy("pos", "x0").agg(
         F.count_if(F.col("w") > 0).alias("npos"),
         *[F.sum(F.col("w") * F.pow(F.col("u"), k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)])
+        *[F.sum(F.col("w") * F.col("y") * F.pow(F.col("u"), k)).alias(f"t{k}") for k in range(3)],
+        *[F.sum(F.col("w") * F.col("w") * F.pow(F.col("u"), k)).alias(f"v{k}") for k in range(5)])
     s = [F.col(f"s{k}") for k in range(5)]
     t = [F.col(f"t{k}") for k in range(3)]
     det = _det3(s[0], s[1], s[2], s[1], s[2], s[3], s[2], s[3], s[4])
     num = _det3(t[0], s[1], s[2], t[1], s[2], s[3], t[2], s[3], s[4])
-    fit = F.when((F.col("npos") >= 3) & (det != 0), num / det)
-    return m.select(F.col("pos").cast("int"), F.col("x0").alias("x"), fit.alias("fit"))
+    solved = (F.col("npos") >= 3) & (det != 0)
+    # a point at distance u has the weight w (c0 + c1 u + c2 u^2) in the fit
+    c = [(s[2] * s[4] - s[3] * s[3]) / det, (s[2] * s[3] - s[1] * s[4]) / det, (s[1] * s[3] - s[2] * s[2]) / det]
+    squares = sum(c[j] * c[k] * F.col(f"v{j + k}") for j in range(3) for k in range(3))
+    return m.select(F.col("pos").cast("int"), F.col("x0").alias("x"), F.when(solved, num / det).alias("fit"),
+                    F.when(solved, c[0]).alias("own"), F.when(solved, squares).alias("squares"))
 
 
 def _basis(xs: np.ndarray, knots: list[float], lo: float, scale: float) -> np.ndarray:

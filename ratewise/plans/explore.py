@@ -143,6 +143,13 @@ def release_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                            persist=lambda df: df.checkpoint(eager=True))
 
 
+def release_year_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curve of ``release_year_trend`` with its standard error and 95% band."""
+    points = mean_by_release_year(spark, data_dir).where(F.col("year_released").isNotNull())
+    return smoothing.loess_band(points, "year_released", "rating",
+                                persist=lambda df: df.checkpoint(eager=True))
+
+
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised spline curve and 95% band of mean rating against ratings per year."""
     points = ratings_per_year(spark, data_dir).where(F.col("rate").isNotNull())

@@ -339,6 +339,41 @@ def test_release_year_trend_matches_brute_force(spark, sf001):
             assert r["fit"] == pytest.approx(w, abs=1e-8)
 
 
+def _numpy_loess_weights(xs, at, span=0.75):
+    """One row per place: the weight of every point's y in the fit there."""
+    rows = []
+    for x0 in at:
+        u = xs - x0
+        h = np.sort(np.abs(u))[int(span * len(xs)) - 1]
+        w = np.clip(1 - (np.abs(u) / h) ** 3, 0, None) ** 3
+        X = np.stack([np.ones_like(u), u, u * u], axis=1)
+        rows.append(np.linalg.solve(X.T @ (w[:, None] * X), X.T * w)[0])
+    return np.array(rows)
+
+
+def test_release_year_band_matches_brute_force(spark, sf001):
+    points = explore.mean_by_release_year(spark, sf001).where("year_released IS NOT NULL").toPandas()
+    xs, ys = points["year_released"].to_numpy(float), points["rating"].to_numpy(float)
+    rows = explore.release_year_band(spark, sf001).orderBy("pos").toPandas()
+    # the variance comes from a fit at every point here, not from interpolated ones
+    own = _numpy_loess_weights(xs, xs)
+    free = len(xs) - 2 * np.trace(own) + (own ** 2).sum()
+    deviation = np.sqrt(((ys - own @ ys) ** 2).sum() / free)
+    weights = _numpy_loess_weights(xs, np.linspace(xs.min(), xs.max(), 80))
+    se = deviation * np.sqrt((weights ** 2).sum(axis=1))
+    assert np.allclose(rows["fit"], weights @ ys, atol=1e-8)
+    assert np.allclose(rows["se"] / rows["se"][0], se / se[0], rtol=1e-6)
+    assert np.allclose(rows["se"], se, rtol=0.01)
+    assert np.allclose(rows["hi"] - rows["lo"], 2 * smoothing.Z95 * rows["se"])
+
+
+def test_loess_band_of_few_points(spark):
+    empty = spark.createDataFrame([], "x DOUBLE, y DOUBLE")
+    assert smoothing.loess_band(empty, "x", "y").count() == 0
+    same = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0), (None, 1.0)], "x DOUBLE, y DOUBLE")
+    assert {(r["fit"], r["se"]) for r in smoothing.loess_band(same, "x", "y").collect()} == {(None, None)}
+
+
 def test_loess_bandwidth_search_on_many_points_matches_brute_force(spark):
     # More distinct distances per grid point than one pass brings back, so the
     # bandwidth search refines buckets; repeated x values add ties at the cut.
