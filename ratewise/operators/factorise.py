@@ -84,7 +84,8 @@ def tuned_predictions(table: DataFrame, persist: Persist, max_iter: int = 8, see
     curve = rmse_by_penalty(effects, judge, n_factors=[len(effects.factors)])
     lam = curve.orderBy(F.col("rmse").asc_nulls_last(), "lambda").first()["lambda"]
     maps = _id_maps(train, lambda df: persist(f"positions_of_{df.columns[0]}", df))
-    rows = [persist(f"residuals_{name}", _indexed(effects.transform(part, k=LAMBDAS.index(lam), output="base"), maps, "inner"))
+    tuned = effects.at([lam])
+    rows = [persist(f"residuals_{name}", _indexed(tuned.transform(part, output="base"), maps, "inner"))
             for name, part in (("fit", fit), ("judge", judge))]
 
     def judged(setting: tuple[int, float]) -> float:

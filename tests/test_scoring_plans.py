@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ratewise.operators import effects, recommend
 from ratewise.plans import modelling
 from ratewise.plans.context import pipeline_for
@@ -35,6 +37,36 @@ def test_large_effect_tables_are_joined_by_a_shuffle_with_the_same_result(spark,
     assert {tuple(r) for r in p.final_model.transform(p.validation()).collect()} == sent
 
 
+def test_user_effects_of_many_penalties_are_not_shuffled(spark, sf0001, monkeypatch):
+    p = pipeline_for(spark, sf0001)
+    nobody = [(None, 1, 4.0, "g", 2000), (None, 2, 1.5, "g", 2000)]  # made-up rows without a user
+    train, test = (rows.select("userId", "movieId", "rating", "genres", "year_released").unionByName(
+        spark.createDataFrame(nobody, "userId long, movieId long, rating double, genres string, year_released int"))
+        for rows in (p.train(), p.test()))
+    grid = effects.penalty_grid(0, 5, 0.25)
+
+    def found(model) -> tuple:
+        curve = {r[:2]: r[2] for r in effects.rmse_by_penalty(model, test, n_factors=[2]).collect()}
+        return curve, {r["userId"]: r["b"] for r in model.effect("user", 3).collect()}
+
+    small = found(effects.fit_effects(train, grid))
+    monkeypatch.setattr(effects, "MOST_SENT", 0)
+    model = effects.fit_effects(train, grid)
+    curve, users = found(model)
+    assert curve == pytest.approx(small[0], abs=1e-9)
+    assert None in users and users == pytest.approx(small[1], abs=1e-9)
+
+    def shuffled(df) -> list[str]:
+        df.collect()
+        text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return [line for line in text.splitlines() if " Exchange " in line]
+
+    assert len([x for x in shuffled(model.attach(test.select("userId", "rating", "movieId"), 2)) if "_value" in x]) == 2
+    # one penalty alone takes one sum per user
+    plan = model.at([1.0]).tables["user"].select("userId", "b")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sum(") == 1
+
+
 def test_movies_equal_but_for_rounding_are_ranked_by_their_full_prediction(spark):
     # made-up effects: every movie's effects add up to 0.3 but for rounding errors
     movies = {m: (0.1 * m, 0.3 - 0.1 * m) for m in range(60)}
