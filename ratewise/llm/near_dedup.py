@@ -15,8 +15,8 @@ sketch with, one that shares many sketches with others, as the centre of a famil
 copies does.  Then follow all pairs of small sketches and, in large ones, two further
 pivots: the text that shares fewest sketches and one drawn by hash.  What is left in
 a large sketch are the texts outside its largest class: they are compared with all
-its other texts in blocks of bounded size, where counts of shingles rule out most
-pairs before an alignment.
+its other texts in blocks of bounded size, where the words under common shingles rule
+out pairs that no alignment can link.
 
 Defined cases: words ignore case; a text of fewer than five words is one shingle;
 texts without words, null among them, form one class; rows that repeat an
@@ -54,9 +54,6 @@ SMALL = 8
 # Larger sketches are compared in blocks of about this many texts on either side.
 BLOCK = 128
 
-# Shingles are counted in this many groups (a power of two) to rule out pairs.
-GROUPS = 1024
-
 # Rows are looked up in up to this many 64-bit hashes (8 MB) without a shuffle.
 MOST_SENT = 2**20
 
@@ -264,22 +261,30 @@ def candidates(members: DataFrame) -> DataFrame:
 def block_links(block: pa.Table) -> pa.Table:
     """Links (a, b) between the pivots of a block and its other texts, one for each pivot and class.
 
-    Two texts differ in at least as many shingles as their counts by group do.  Only pairs
-    that may have ``SIMILARITY`` of their shingles in common are aligned here: the looser
-    measure by words holds for pivots and small sketches.
+    The words of a text that stand in shingles of the pivot, in whatever order, are the
+    most that an alignment can cover: where they are too few, none is tried.
     """
     labels, ids, roots = block["labels"].to_pylist(), block["id"].to_pylist(), block["root"].to_numpy()
     pivot, outer = (block[c].to_numpy().astype(bool) for c in ("pivot", "outer"))
-    counts = np.stack([np.bincount(np.frombuffer(x, np.uint32) % GROUPS, minlength=GROUPS)
-                       for x in labels]).astype(np.int32)
-    texts = np.flatnonzero(~pivot)
-    sizes, found = counts.sum(axis=1), []
+    sizes = np.array([len(x) // 4 for x in labels])
+    shingle = np.unique(np.frombuffer(b"".join(labels), np.uint32), return_inverse=True)[1]
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(labels)), sizes)
+    places = np.flatnonzero(~pivot[owner])
+    texts, in_texts = np.flatnonzero(~pivot), shingle[places]
+    known, found = np.zeros(len(shingle), bool), []
     for p in np.flatnonzero(pivot):
+        own = shingle[starts[p]: starts[p] + sizes[p]]
+        known[own] = True
+        common = places[known[in_texts]]
+        known[own] = False
+        new = np.minimum(np.diff(common, prepend=-SHINGLE), SHINGLE)  # words not in the common shingle before
+        new[np.diff(owner[common], prepend=-1) != 0] = SHINGLE
+        covered = np.bincount(owner[common], new, len(labels))
         # two outer texts meet twice, once with either as the pivot
         other = texts[np.where(outer[texts], roots[texts] > roots[p], roots[texts] != roots[p])]
-        most = (sizes[other] + sizes[p]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+        needed = (sizes[other] + sizes[p] + 2 * (SHINGLE - 1)) * SIMILARITY / (1 + SIMILARITY)
         joined = set()
-        for t in other[np.abs(counts[other] - counts[p]).sum(axis=1) <= most]:
+        for t in other[covered[other] >= needed - 1e-6]:
             if roots[t] not in joined and reaches(labels[t], labels[p]):
                 joined.add(roots[t])
                 found.append((ids[p], ids[t]))
