@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise import store
 from ratewise.functions.columns import calendar_year
 from ratewise.operators import cleaning, effects, reshape
 from ratewise.plans import modelling, prepare, streams
@@ -78,3 +79,24 @@ def test_pivot_names_untitled_movies_by_their_id(spark):
     titles = spark.createDataFrame([(9, "x")], "movieId long, raw_title string")
     cells = reshape.pivot_cells(main, main.select("movieId").distinct(), titles, [1])
     assert reshape.pivot_wide(cells).first().asDict() == {"userId": 1, "7": 3.0, "8": 4.0}
+
+
+def test_ratings_are_dealt_by_pair_before_they_are_grouped(spark):
+    # groups of one row each, made before the shuffle, would fill a task's memory
+    ratings = spark.createDataFrame([(1, 1, 4.0, 10), (1, 1, 3.5, 20), (2, 1, 5.0, 10)],
+                                    "userId long, movieId long, rating double, timestamp long")
+    cleaned = cleaning.clean_ratings(ratings)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert len(plan) == 2 and "HashAggregate" in plan[0] and "HashAggregate" not in plan[1]
+    assert {tuple(r) for r in cleaned.collect()} == {(1, 1, 3.5, 20), (2, 1, 5.0, 10)}
+
+
+def test_tables_of_several_folders_are_written_without_a_sort(spark, tmp_path):
+    name, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name, None)
+    rows = spark.range(100, numPartitions=1).select("id", (F.col("id") % 3).alias("part"))
+    with store._open_files(spark):
+        during.append(spark.conf.get(name))
+    written = store.TableStore(spark, str(tmp_path)).materialise("parts", "all", lambda: rows, partition_by=("part",))
+    assert during == [str(store.MOST_FILES)] and spark.conf.get(name, None) == before
+    assert {tuple(r) for r in written.collect()} == {(i, i % 3) for i in range(100)}
