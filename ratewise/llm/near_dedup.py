@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from .common import documents, stored
+from .common import documents, stored, tidied
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -155,7 +155,7 @@ def sketched(rows: DataFrame, key: str, text: str) -> DataFrame:
                 pa.array([f[2] for f in found], pa.list_(pa.int64()))], ["id", "digest", "size", "keys"])
 
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"id {kind}, digest binary, size long, keys array<long>")
+    return narrow.mapInArrow(lambda batches: tidied(run(batches)), f"id {kind}, digest binary, size long, keys array<long>")
 
 
 def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -184,7 +184,8 @@ def labelled(texts: DataFrame) -> DataFrame:
                       for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(labels, pa.binary())], ["id", "labels"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, labels binary")
+    return texts.mapInArrow(lambda batches: tidied(run(batches)),
+                            f"id {texts.schema['id'].dataType.simpleString()}, labels binary")
 
 
 @lru_cache(maxsize=16)

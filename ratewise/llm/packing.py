@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import add_starts, documents, group_key, leading_bits, stored
+from .common import add_starts, documents, group_key, leading_bits, stored, tidied
 from .tokens import ROWS_AT_ONCE, encoder
 
 SEQUENCE_TOKENS = 4096
@@ -55,7 +55,7 @@ def encode(rows: DataFrame, end_id: int, key: str = "doc_id", text: str = "text"
                 row += len(ids)
 
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"row long, id {kind}, source string, tokens long, ids binary")
+    return narrow.mapInArrow(lambda batches: tidied(run(batches)), f"row long, id {kind}, source string, tokens long, ids binary")
 
 
 def plan(queue: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
