@@ -24,6 +24,39 @@ def test_a_stored_table_holds_each_title_once_a_file(spark, tmp_path):
     assert column.total_uncompressed_size < 2 * 36 * titles
 
 
+def test_tables_in_buckets_are_grouped_and_joined_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(1000).select((F.col("id") % 50).alias("user"), "id", (F.col("id") % 3).cast("string").alias("part"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # written, then found by another store
+            table = store.TableStore(spark, str(tmp_path)).materialise(
+                "dealt", "all", lambda: rows.repartition(4, "user"), partition_by=("part",), buckets=("user", 4))
+            assert {tuple(r) for r in table.select("user", "id", "part").collect()} == {(i % 50, i, str(i % 3)) for i in range(1000)}
+            joined = table.where("part = '1'").join(table.groupBy("user").agg(F.count("*").alias("n")), "user")
+            assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+            assert {r["n"] for r in joined.collect()} == {20}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    none = store.TableStore(spark, str(tmp_path)).materialise(
+        "dealt", "none", lambda: rows.limit(0), partition_by=("part",), buckets=("user", 4))
+    assert none.columns == ["user", "id", "part"] and none.count() == 0
+
+
+def test_ratings_are_shuffled_by_user_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(effects, "MOST_SENT", 0)
+    p = pipeline_for(spark, sf0001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        user_effects = p.final_model.tables["user"].withColumnRenamed("n", "n_user")
+        for rows in (p.rating_table(), p.main(), p.validation(), p.train(), p.test()):
+            text = rows.join(user_effects, "userId", "left")._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in text, text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_user_effects_are_summed_in_no_more_tasks_than_needed(spark, sf0001, monkeypatch):
     monkeypatch.setattr(effects, "MOST_SENT", 0)
     before = spark.conf.get("spark.sql.shuffle.partitions")
