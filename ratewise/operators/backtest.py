@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import calendar_year
-from .effects import Persist, checkpoint_persist
+from .effects import MOST_SENT, Persist, checkpoint_persist
 
 SCHEMA = "year long, n_train long, n_scored long, n_unseen long, rmse double, rmse_mean double"
 
@@ -57,7 +57,9 @@ def yearly_backtest(table: DataFrame, lam: float, persist: Persist = checkpoint_
     by_year = rows.groupBy("movieId", "slot").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
     movies = persist("backtest_movies", by_year.groupBy("movieId").agg(_slots(years, lambda k: shrunk(
         earlier(k, F.col("s") - F.col("n") * mean(k)), earlier(k, F.col("n")))).alias("b_movie")))
-    with_movies = rows.join(movies, "movieId")
+    # sent to the ratings, which then stay where they are and are not shuffled with their arrays
+    sent = movies.count() * (64 + 8 * years) <= MOST_SENT
+    with_movies = rows.join(F.broadcast(movies) if sent else movies, "movieId")
 
     def residual(k: int, *effects: str) -> Column:
         left = F.col("rating") - mean(k)
