@@ -18,8 +18,8 @@ SAMPLE_SIZE, SAMPLE_SEED = 100, 1
 
 
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartile strata of the rating table with sizes and draw sizes (p = 0.1)."""
-    return sampling.rating_strata(pipeline_for(spark, data_dir).rating_table(), "rating",
+    """Quartile strata of the clean ratings with sizes and draw sizes (p = 0.1)."""
+    return sampling.rating_strata(pipeline_for(spark, data_dir).clean_ratings(), "rating",
                                   VALIDATION_P)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewise import store
 from ratewise.llm import common
 from ratewise.operators import cleaning, effects
-from ratewise.plans.context import pipeline_for
+from ratewise.plans.context import RatingPipeline, pipeline_for
 
 LOG = "userId long, movieId long, rating double, timestamp long"
 
@@ -57,6 +57,17 @@ def test_ratings_are_shuffled_by_user_once(spark, sf0001, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_ratings_are_stored_twice_before_tuning_and_in_order_of_movies(spark, sf0001, tmp_path):
+    p = RatingPipeline(spark, sf0001, store.TableStore(spark, str(tmp_path)))
+    split = p.outer_split()
+    written = {folder.name.rsplit("-", 1)[0] for folder in (tmp_path / "tables").iterdir() if (folder / "_SUCCESS").exists()}
+    assert written == {"clean_ratings", "clean_movies", "validation_holdout"}
+    for table in (p.clean_ratings(), split.where("not drawn")):
+        by_file = table.select(F.input_file_name().alias("file"), "movieId").toPandas().groupby("file", sort=False)["movieId"]
+        assert by_file.ngroups > 1 and all(movies.is_monotonic_increasing for _, movies in by_file)
+    assert set(p.rating_table().collect()) == set(split.select(*p.rating_table().columns).collect())
+
+
 def test_user_effects_are_summed_in_no_more_tasks_than_needed(spark, sf0001, monkeypatch):
     monkeypatch.setattr(effects, "MOST_SENT", 0)
     before = spark.conf.get("spark.sql.shuffle.partitions")
